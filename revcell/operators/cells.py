@@ -20,20 +20,23 @@ STORE_COLUMNS = ("row_key", "family", "qualifier", "version", "value")
 CELL_KEY = ("row_key", "family", "qualifier")
 
 
-def to_cells(df: DataFrame, key: Column, family, values: Sequence[tuple[str, Column]]) -> DataFrame:
+def to_cells(df: DataFrame, key: Column, family, values: Sequence[tuple[str, Column]],
+             extra: Sequence[str] = ()) -> DataFrame:
     """One text cell per non-null value: `values` pairs a qualifier with a
     Column of the input.  Rows with a null key give no cells.  `family` is
-    a literal name or a Column."""
+    a literal name or a Column; `extra` columns are carried along."""
     fam = F.lit(family) if isinstance(family, str) else family
     wide = df.select(
         key.alias("row_key"),
         fam.alias("family"),
+        *[F.col(c) for c in extra],
         *[v.cast("string").alias(f"c{i}") for i, (_, v) in enumerate(values)],
     ).where(F.col("row_key").isNotNull())
-    long = wide.unpivot(["row_key", "family"], [f"c{i}" for i in range(len(values))], "slot", "value")
+    ids = ["row_key", "family", *extra]
+    long = wide.unpivot(ids, [f"c{i}" for i in range(len(values))], "slot", "value")
     qualifier = F.create_map(*[x for i, (q, _) in enumerate(values) for x in (F.lit(f"c{i}"), F.lit(q))])
     return long.where(F.col("value").isNotNull()).select(
-        "row_key", "family", qualifier[F.col("slot")].alias("qualifier"), "value"
+        "row_key", "family", qualifier[F.col("slot")].alias("qualifier"), "value", *extra
     )
 
 

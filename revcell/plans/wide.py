@@ -22,10 +22,10 @@ from revcell.operators.coerce import coerce_column
 from revcell.operators.relational import project_by_fields, union_sources
 from revcell.plans.index import resolve_day
 from revcell.sources.registry import RecordSchema, latest_schemas
-from revcell.sources.tables import scan_day, scan_table
+from revcell.sources.tables import scan_day, scan_days, scan_table
 
 
-def schema_cells(rows: DataFrame, schema: RecordSchema, family: str) -> DataFrame:
+def schema_cells(rows: DataFrame, schema: RecordSchema, family: str, extra=()) -> DataFrame:
     """Cells of rows already projected to the schema's fields: the key cell
     (field 0 = trimmed key) and one cell per non-null coerced value.  Rows
     whose trimmed key is not numeric (ignoring '_') give no cells."""
@@ -35,7 +35,7 @@ def schema_cells(rows: DataFrame, schema: RecordSchema, family: str) -> DataFram
     values = [(key_field, key)] + [
         (f.name, coerce_column(F.col(f"`{f.name}`"), f.type, f.name)) for f in schema.fields[1:]
     ]
-    return to_cells(valid, key, family, values)
+    return to_cells(valid, key, family, values, extra=extra)
 
 
 def day_schema_rows(spark: SparkSession, root: str, table: str, schema: RecordSchema, day: str) -> DataFrame:
@@ -53,6 +53,18 @@ def daily_cells(spark: SparkSession, root: str, day: str, schemas: dict[str, Rec
     return union_sources(frames)
 
 
+def daily_cells_by_day(spark: SparkSession, root: str, first: str, last: str, tables=specs.DAILY_TABLES) -> DataFrame:
+    """Cells of every day first..last with their `day` (not deduplicated)."""
+    schemas = latest_schemas(spark, root, tables)
+    frames = []
+    for t in tables:
+        s = schemas[t]
+        df = scan_days(scan_table(spark, root, t), first, last).where(F.col(specs.KEY).isNotNull())
+        rows = df.select(*[F.col(f.column).alias(f.name) for f in s.fields], F.col(specs.DAY).alias("__day"))
+        frames.append(schema_cells(rows, s, t, extra=["__day"]).withColumnRenamed("__day", specs.DAY))
+    return union_sources(frames)
+
+
 def daily_wide_column(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
     """One day of s_vid, s_hardware, s_profile and s_passwd as distinct
     cells, family = table name.  Each table is read through its latest
