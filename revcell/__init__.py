@@ -12,3 +12,20 @@ Subpackages:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_tasks() -> None:
+    # Python code that runs on executors (Arrow batch encoders, HTTP
+    # delivery, stateful stream functions) is pickled by value, so the
+    # executors need not have this package installed.
+    import sys
+
+    try:
+        from pyspark import cloudpickle
+
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    except (ImportError, ValueError):
+        pass
+
+
+_ship_with_tasks()
