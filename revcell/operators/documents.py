@@ -28,6 +28,7 @@ def index_facts(
     key_policy: KeyPolicy,
     time_col: str = specs.TIME,
     extra_ids: Sequence[str] = (),
+    dedupe: Callable[[DataFrame], DataFrame] = DataFrame.distinct,
 ) -> DataFrame:
     """Distinct (entry, raw key, raw value, time, extra ids...) facts.
 
@@ -37,7 +38,8 @@ def index_facts(
     scanned once and unpivoted; one distinct over (entry, ...) across all
     tables gives exactly the per-entry deduplication with a single shuffle.
     Rows failing the key rule are dropped before the shuffle (the rule reads
-    only the raw key, so it commutes with the distinct).
+    only the raw key, so it commutes with the distinct).  Streams pass
+    `dedupe=DataFrame.dropDuplicates` to keep the seen facts as state.
     """
     valid, _ = key_policy
     frames = []
@@ -50,7 +52,7 @@ def index_facts(
         # Unpivot under the entry number so labels may repeat across tables.
         long = unpivot_attributes(df, ids, [(f"e{i}", a.column) for i, a in entries], "entry", "value")
         frames.append(long)
-    facts = union_sources(frames).distinct()
+    facts = dedupe(union_sources(frames))
     label_of = F.create_map(*[x for i, a in enumerate(attrs) for x in (F.lit(f"e{i}"), F.lit(a.label))])
     return facts.withColumn("attriname", label_of[F.col("entry")]).drop("entry")
 
