@@ -24,7 +24,7 @@ from revcell.plans import wide
 from revcell.plans.index import resolve_day
 from revcell.sinks.cell_table import CellStore
 from revcell.sources.storage import new_job_dir
-from revcell.sources.tables import day_range, scan_table
+from revcell.sources.tables import day_range, days_present, scan_table
 
 STORE_TABLE = "cell_store"
 DAY_MS = 86_400_000
@@ -235,48 +235,42 @@ def rerun_day_load(spark: SparkSession, root: str, loads_path: str, day: str | N
 def catch_up_missed_days(spark: SparkSession, root: str, first: str | None = None, last: str | None = None,
                          base_version: int | None = None, loads_path: str | None = None) -> DataFrame:
     """Load every day first..last (default: all days present) into the store
-    in ascending day order, day i at base_version + i (default base: end
-    of the first day), and return the store's latest view.  All days are
-    written by one job; each day's cells go to its own version partition,
-    which gives the same store as loading the days one after another."""
+    in ascending order, day D at base_version + (D - first) in days
+    (default base: end of the first day in epoch milliseconds), and return
+    the store's latest view.  All days are written by one job, each day's
+    cells to its own version partition: the same store as loading the days
+    one after another."""
     lo, hi = day_range(spark, root, specs.DAILY_TABLES)
     first = lo if first is None else str(first)
     last = hi if last is None else str(last)
     base_version = day_load_version(first) if base_version is None else int(base_version)
     store = _store(spark, root, loads_path, "cell-loads")
-    store.write_load(days_cells_versioned(spark, root, first, last, base_version))
-    return store.latest()
-
-
-def days_cells_versioned(spark: SparkSession, root: str, first: str, last: str, base_version: int,
-                         step_offset: int = 0) -> DataFrame:
-    """Distinct cells of each day first..last with version = base_version +
-    step_offset + the day's position among the days present."""
     cells = wide.daily_cells_by_day(spark, root, first, last).distinct()
-    days = cells.select(specs.DAY).distinct()
-    pos = days.select(specs.DAY, (F.row_number().over(Window.orderBy(specs.DAY)) - 1).alias("pos"))
-    # One row per day present: a small, bounded table.
-    versioned = cells.join(F.broadcast(pos), specs.DAY)
-    return versioned.select(
-        "row_key", "family", "qualifier",
-        (F.lit(int(base_version) + step_offset) + F.col("pos")).cast("bigint").alias("version"),
-        "value",
-    )
+    offset = F.datediff(F.to_date(specs.DAY, "yyyyMMdd"), F.to_date(F.lit(first), "yyyyMMdd"))
+    store.write_load(cells.select("row_key", "family", "qualifier",
+                                  (F.lit(base_version) + offset).cast("bigint").alias("version"), "value"))
+    return store.latest()
 
 
 def backfill_then_daily_cells(spark: SparkSession, root: str, base_version: int | None = None,
                               loads_path: str | None = None) -> DataFrame:
     """Full rebuild: the existing cells, then the legacy backfill (profile
     and account cells) at base_version (default: newest stored + 1), then
-    every day present in ascending order, the i-th day (from 1) at
-    base_version + i.  Returns the latest view."""
+    every day present in the daily tables in ascending order, the i-th day
+    (from 1) at base_version + i.  Returns the latest view."""
     base_version = newest_version(spark, root) + 1 if base_version is None else int(base_version)
     store = _store(spark, root, loads_path, "cell-loads")
     backfill = wide.backfill_profile_cells(spark, root).unionByName(wide.backfill_account_cells(spark, root))
     store.write_load(backfill, base_version)
     lo, hi = day_range(spark, root, specs.DAILY_TABLES)
     if lo is not None:
-        store.write_load(days_cells_versioned(spark, root, lo, hi, base_version, step_offset=1))
+        cells = wide.daily_cells_by_day(spark, root, lo, hi).distinct()
+        # One row per day present: a small table, numbered in day order.
+        days = days_present(spark, root, specs.DAILY_TABLES)
+        pos = days.select(specs.DAY, F.row_number().over(Window.orderBy(specs.DAY)).alias("i"))
+        versioned = cells.join(F.broadcast(pos), specs.DAY).select(
+            "row_key", "family", "qualifier", (F.lit(base_version) + F.col("i")).cast("bigint").alias("version"), "value")
+        store.write_load(versioned)
     return store.latest()
 
 
