@@ -26,7 +26,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revcell.functions.text import trim_text
 from revcell.sources.registry import type_kind
 
 _INT = {"int": ("int", T.IntegerType()), "long": ("bigint", T.LongType())}
@@ -57,64 +56,81 @@ def spark_type(avro_type: Any) -> T.DataType:
     return T.StringType()
 
 
-def _empty_or_null_word(s: Column) -> Column:
-    return (s == F.lit("")) | (s == F.lit("null"))
+# Characters trimmed from values, as a SQL string literal body.
+_TRIM_SQL = "".join(f"\\u{c:04x}" for c in range(0x21))
 
 
-def _member(s: Column, avro_type: Any, typed: bool) -> tuple[Column, Column]:
-    """(value, failed) of text s (not null) under one type."""
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _member(s: str, avro_type: Any, typed: bool) -> tuple[str, str]:
+    """(value, failed) SQL expressions for trimmed text `s` (not null)
+    under one type."""
     kind = type_kind(avro_type)
-    no = F.lit(False)
+    blank = f"({s} = '' OR {s} = 'null')"
     if kind == "string":
-        return s, no
+        return s, "false"
     if kind == "bytes":
-        return (F.encode(s, "UTF-8") if typed else s), no
+        return (f"encode({s}, 'UTF-8')" if typed else s), "false"
     if kind == "null":
-        return F.lit(None).cast("string"), no
+        return "CAST(NULL AS STRING)", "false"
     if kind == "boolean":
-        b = F.when(_empty_or_null_word(s), F.lit(None).cast("boolean")).otherwise(F.lower(s) == F.lit("true"))
-        return b, no
+        return f"CASE WHEN {blank} THEN CAST(NULL AS BOOLEAN) ELSE lower({s}) = 'true' END", "false"
     if kind in _INT:
-        parsed = F.when(s.rlike(INTEGER_TEXT), s.try_cast(_INT[kind][0]))
-        failed = ~_empty_or_null_word(s) & parsed.isNull()
-        return F.when(~_empty_or_null_word(s), parsed), failed
+        parsed = f"CASE WHEN {s} RLIKE {_sql_string(INTEGER_TEXT)} THEN try_cast({s} AS {_INT[kind][0]}) END"
+        return f"CASE WHEN NOT {blank} THEN {parsed} END", f"(NOT {blank} AND ({parsed}) IS NULL)"
     if kind in _FLOAT:
-        parsed = F.when(s.rlike(DECIMAL_TEXT), F.regexp_replace(s, "[fFdD]$", "").try_cast(_FLOAT[kind][0]))
-        failed = ~_empty_or_null_word(s) & parsed.isNull()
-        return F.when(~_empty_or_null_word(s), parsed), failed
+        parsed = (f"CASE WHEN {s} RLIKE {_sql_string(DECIMAL_TEXT)} THEN "
+                  f"try_cast(regexp_replace({s}, '[fFdD]$', '') AS {_FLOAT[kind][0]}) END")
+        return f"CASE WHEN NOT {blank} THEN {parsed} END", f"(NOT {blank} AND ({parsed}) IS NULL)"
     if kind == "union":
-        value: Column = F.lit(None)
-        failed: Column = F.lit(False)
-        for m in reversed(avro_type):
+        # A null member never yields a value and never fails, so it can be
+        # dropped; a union left with one member is that member.
+        members = [m for m in avro_type if type_kind(m) != "null"]
+        if not members:
+            return "CAST(NULL AS STRING)", "false"
+        if len(members) == 1:
+            return _member(s, members[0], typed)
+        value, failed = "NULL", "false"
+        for m in reversed(members):
             v, e = _member(s, m, typed)
             if not typed:
-                v = v.cast("string")
-            failed = F.when(e, F.lit(True)).when(v.isNotNull(), F.lit(False)).otherwise(failed)
-            value = F.when(e, F.lit(None)).when(v.isNotNull(), v).otherwise(value)
+                v = f"CAST({v} AS STRING)"
+            failed = f"CASE WHEN {e} THEN true WHEN ({v}) IS NOT NULL THEN false ELSE {failed} END"
+            value = f"CASE WHEN {e} THEN NULL WHEN ({v}) IS NOT NULL THEN {v} ELSE {value} END"
         return value, failed
     # record, map, enum, array, fixed: only '' and 'null' convert (to null).
-    return F.lit(None).cast("string"), ~_empty_or_null_word(s)
+    return "CAST(NULL AS STRING)", f"NOT {blank}"
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
 
 
 def coerce_column(raw, avro_type: Any, field: str, typed: bool = False) -> Column:
-    """Coerce one column by an Avro type.  With `typed` the result has the
-    type's Spark type (unions of mixed members become text); otherwise it
-    is the canonical text stored in a cell."""
-    c = F.col(raw) if isinstance(raw, str) else raw
-    s = trim_text(c.cast("string"))
+    """Coerce one column (given by name) by an Avro type.  With `typed` the
+    result has the type's Spark type (unions of mixed members become text);
+    otherwise it is the canonical text stored in a cell.  The conversion is
+    one SQL expression per field."""
+    if not isinstance(raw, str):
+        raise TypeError("coerce_column takes a column name")
+    c = _quoted(raw)
+    s = f"trim(BOTH '{_TRIM_SQL}' FROM CAST({c} AS STRING))"
     value, failed = _member(s, avro_type, typed)
-    target = spark_type(avro_type) if typed else T.StringType()
-    value = value.cast(target)
-    err = F.raise_error(
-        F.concat(F.lit(f"cannot convert field '{field}' of type {type_kind(avro_type)}: '"), s, F.lit("'"))
+    target = (spark_type(avro_type) if typed else T.StringType()).simpleString()
+    msg = _sql_string(f"cannot convert field '{field}' of type {type_kind(avro_type)}: '")
+    return F.expr(
+        f"CASE WHEN {c} IS NULL THEN CAST(NULL AS {target}) "
+        f"WHEN {failed} THEN CAST(raise_error(concat({msg}, {s}, '\\'')) AS {target}) "
+        f"ELSE CAST({value} AS {target}) END"
     )
-    return F.when(c.isNull(), F.lit(None).cast(target)).when(failed, err.cast(target)).otherwise(value)
 
 
-def conversion_fails(raw, avro_type: Any) -> Column:
+def conversion_fails(raw: str, avro_type: Any) -> Column:
     """True when a non-null value cannot be converted (for error reports
     that must not fail)."""
-    c = F.col(raw) if isinstance(raw, str) else raw
-    s = trim_text(c.cast("string"))
+    c = _quoted(raw)
+    s = f"trim(BOTH '{_TRIM_SQL}' FROM CAST({c} AS STRING))"
     _, failed = _member(s, avro_type, False)
-    return c.isNotNull() & failed
+    return F.expr(f"{c} IS NOT NULL AND {failed}")

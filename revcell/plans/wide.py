@@ -33,7 +33,7 @@ def schema_cells(rows: DataFrame, schema: RecordSchema, family: str, extra=()) -
     key = trim_text(F.col(f"`{key_field}`"))
     valid = rows.where(daily_key_valid(key))
     values = [(key_field, key)] + [
-        (f.name, coerce_column(F.col(f"`{f.name}`"), f.type, f.name)) for f in schema.fields[1:]
+        (f.name, coerce_column(f.name, f.type, f.name)) for f in schema.fields[1:]
     ]
     return to_cells(valid, key, family, values, extra=extra)
 
@@ -98,7 +98,7 @@ def coerce_day_by_schema(spark: SparkSession, root: str, day: str | None = None,
     key = trim_text(F.col(f"`{schema.key.name}`"))
     return rows.where(daily_key_valid(key)).select(
         key.alias(schema.key.name),
-        *[coerce_column(F.col(f"`{f.name}`"), f.type, f.name, typed=True).alias(f.name) for f in schema.fields[1:]],
+        *[coerce_column(f.name, f.type, f.name, typed=True).alias(f.name) for f in schema.fields[1:]],
     )
 
 

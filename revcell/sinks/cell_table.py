@@ -53,7 +53,11 @@ class CellStore:
         in the load.  Returns the rows now stored for those versions."""
         rows = cells if version is None else with_version(cells.select("row_key", "family", "qualifier", "value").distinct(), version)
         (
+            # Rebalance lets adaptive execution split a large (version,
+            # family) and merge small ones, so files are neither tiny nor
+            # written by one overloaded task.
             rows.select(*STORE_COLUMNS)
+            .hint("rebalance", "version", "family")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("version", "family")

@@ -9,6 +9,7 @@ filter on a Hive-partitioned table prunes to that partition.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,22 +49,39 @@ def days_present(spark: SparkSession, root: str, tables: Iterable[str]) -> DataF
     return out.distinct()
 
 
-def latest_day(spark: SparkSession, root: str, tables: Iterable[str]) -> str | None:
-    """The newest day partition present in the tables: the default day of a
-    daily run.  Reads only the `day` column and returns one value."""
-    frames = [scan_table(spark, root, t).select(specs.DAY) for t in tables]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    row = out.agg(F.max(specs.DAY).alias("d")).first()
-    return None if row is None else row["d"]
+_DAY_DIR = re.compile(r"/" + specs.DAY + r"=([^/]+)/")
+
+
+def _listed_days(spark: SparkSession, root: str, tables: Iterable[str]) -> set[str] | None:
+    """Days of Hive-partitioned tables, read from the file listing alone
+    (no data is scanned); None when a table is not laid out by day."""
+    days: set[str] = set()
+    for t in tables:
+        files = scan_table(spark, root, t).inputFiles()
+        found = [_DAY_DIR.search(f) for f in files]
+        if not files or not all(found):
+            return None
+        days.update(m.group(1) for m in found)
+    return days
 
 
 def day_range(spark: SparkSession, root: str, tables: Iterable[str]) -> tuple[str | None, str | None]:
-    """First and last day partitions present in the tables."""
+    """First and last day partitions present in the tables.  For tables
+    partitioned by day this comes from the file listing; otherwise from
+    one aggregate over the `day` column."""
+    tables = list(tables)
+    listed = _listed_days(spark, root, tables)
+    if listed is not None:
+        return (min(listed), max(listed)) if listed else (None, None)
     frames = [scan_table(spark, root, t).select(specs.DAY) for t in tables]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
     row = out.agg(F.min(specs.DAY).alias("lo"), F.max(specs.DAY).alias("hi")).first()
     return (row["lo"], row["hi"]) if row is not None else (None, None)
+
+
+def latest_day(spark: SparkSession, root: str, tables: Iterable[str]) -> str | None:
+    """The newest day partition present in the tables: the default day of a
+    daily run."""
+    return day_range(spark, root, tables)[1]
