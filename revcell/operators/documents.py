@@ -16,10 +16,15 @@ from revcell.specs import Attribute
 
 DOCUMENT_COLUMNS = ("phonenum", "attriname", "attrivalue", "id", "date")
 
-# Key policies of the two index jobs: (valid raw key, published key).
-KeyPolicy = tuple[Callable, Callable]
-DAILY_KEYS: KeyPolicy = (lambda raw: daily_key_valid(trim_text(raw)), lambda raw: trim_text(raw))
-BACKFILL_KEYS: KeyPolicy = (lambda raw: backfill_key(raw).isNotNull(), lambda raw: backfill_key(raw))
+# Key policies of the two index jobs: (valid raw key, published key, and
+# whether the published key is computed before the shuffle).  The backfill's
+# salted key is computed once, next to the raw key it derives from, and
+# carried through the deduplication; the daily key is a plain trim, done
+# after it.
+KeyPolicy = tuple[Callable, Callable, bool]
+DAILY_KEYS: KeyPolicy = (lambda raw: daily_key_valid(trim_text(raw)), lambda raw: trim_text(raw), False)
+BACKFILL_KEYS: KeyPolicy = (lambda raw: backfill_key(raw).isNotNull(), lambda raw: backfill_key(raw), True)
+PUBLISHED_KEY = "published_key"
 
 
 def index_facts(
@@ -41,14 +46,19 @@ def index_facts(
     only the raw key, so it commutes with the distinct).  Streams pass
     `dedupe=DataFrame.dropDuplicates` to keep the seen facts as state.
     """
-    valid, _ = key_policy
+    valid, publish, early = key_policy
     frames = []
     by_table: dict[str, list[tuple[int, Attribute]]] = {}
     for i, a in enumerate(attrs):
         by_table.setdefault(a.table, []).append((i, a))
     for table, entries in by_table.items():
-        df = tables[table].where(F.col(specs.KEY).isNotNull() & valid(F.col(specs.KEY)))
+        df = tables[table]
         ids = [specs.KEY, time_col, *extra_ids]
+        if early:
+            df = df.withColumn(PUBLISHED_KEY, publish(F.col(specs.KEY))).where(F.col(PUBLISHED_KEY).isNotNull())
+            ids.append(PUBLISHED_KEY)
+        else:
+            df = df.where(F.col(specs.KEY).isNotNull() & valid(F.col(specs.KEY)))
         # Unpivot under the entry number so labels may repeat across tables.
         long = unpivot_attributes(df, ids, [(f"e{i}", a.column) for i, a in entries], "entry", "value")
         frames.append(long)
@@ -68,8 +78,8 @@ def index_documents(
     """Shape facts into documents: published key, label, trimmed value,
     id, and date = time (0 when null).  `date` overrides the date
     expression (the backfill converts timestamps to epoch seconds)."""
-    _, publish = key_policy
-    key = publish(F.col(specs.KEY))
+    _, publish, early = key_policy
+    key = F.col(PUBLISHED_KEY) if early else publish(F.col(specs.KEY))
     value = trim_text("value")
     if id_mode == "attribute":
         doc_id = document_id(key, F.col("attriname"))
