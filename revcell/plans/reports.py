@@ -384,3 +384,43 @@ def legacy_daily_profile_drift(spark: SparkSession, root: str) -> DataFrame:
         .otherwise(F.lit("different"))
     )
     return both.select("row_key", "qualifier", "legacy_values", "daily_values", status.alias("status"))
+
+
+def coercion_error_report(spark: SparkSession, root: str, tables=specs.DAILY_TABLES) -> DataFrame:
+    """Stored values of each daily table that a registered schema version
+    cannot convert, over all days: one row per (subject, version, field,
+    raw value) with the rows holding it.  Fields with no column give one row
+    with a null value and 0 rows.
+
+    Each table is scanned once: every (version, field) check of the table is
+    evaluated on the same row, failing values are emitted by one generator,
+    and a single aggregate counts them."""
+    from revcell.operators.coerce import conversion_fails
+    from revcell.sources.registry import registry_schemas
+
+    schemas = [s for s in registry_schemas(spark, root, tables)]
+    failures, absent = [], []
+    for t in tables:
+        df = scan_table(spark, root, t)
+        cols = set(df.columns)
+        checks = []
+        for s in sorted((s for s in schemas if s.subject == t), key=lambda s: s.version):
+            for f in s.fields[1:]:
+                if f.column not in cols:
+                    absent.append((t, s.version, f.name))
+                    continue
+                fails = conversion_fails(f.column, f.type)
+                checks.append(F.when(fails, F.struct(
+                    F.lit(s.version).alias("version"), F.lit(f.name).alias("field"),
+                    F.col(f.column).cast("string").alias("raw_value"))))
+        if not checks:
+            continue
+        hits = df.select(F.explode(F.array(*checks)).alias("h")).where(F.col("h").isNotNull())
+        failures.append(hits.select(F.lit(t).alias("subject"), "h.version", "h.field", "h.raw_value"))
+    schema = "subject string, version int, field string, raw_value string, rows bigint"
+    out = spark.createDataFrame([(t, v, f, None, 0) for t, v, f in absent], schema)
+    if failures:
+        counted = union_sources(failures).groupBy("subject", "version", "field", "raw_value").agg(
+            F.count(F.lit(1)).alias("rows"))
+        out = counted.select("subject", F.col("version").cast("int"), "field", "raw_value", "rows").unionByName(out)
+    return out
