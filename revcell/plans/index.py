@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from revcell import specs
 from revcell.functions.time import epoch_seconds
 from revcell.operators.documents import BACKFILL_KEYS, DAILY_KEYS, index_documents, index_facts
+from revcell.sinks.index_table import DocumentTable
+from revcell.sources.storage import new_job_dir
 from revcell.sources.tables import day_range, latest_day, scan_day, scan_days, scan_table
 
 
@@ -37,14 +39,26 @@ def daily_documents(spark: SparkSession, root: str, day: str, attrs=specs.DAILY_
     return index_documents(facts, DAILY_KEYS, id_mode=id_mode)
 
 
-def daily_reverse_index(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+def to_index_sink(spark: SparkSession, documents: DataFrame, sink: DocumentTable | None, load: str) -> DataFrame:
+    """Write documents as one load of the index sink (default: a document
+    table in a new folder under the shared folder) and return the written
+    documents."""
+    sink = sink or DocumentTable(spark, new_job_dir(spark, "index"))
+    sink.write(documents, load)
+    return sink.read(load)
+
+
+def daily_reverse_index(spark: SparkSession, root: str, day: str | None = None,
+                        sink: DocumentTable | None = None) -> DataFrame:
     """One day's index documents from s_hardware, s_profile and s_vid (11
-    attributes).  Per attribute, rows of the day with a non-null key and
-    value are deduplicated as stored; keys and values are then trimmed, keys
-    that are not numeric (ignoring '_') are dropped, date is the observation
-    time or 0, and the id hashes key and label.  `day` defaults to the
-    newest day present."""
-    return daily_documents(spark, root, resolve_day(spark, root, day))
+    attributes), written to the index sink.  Per attribute, rows of the day
+    with a non-null key and value are deduplicated as stored; keys and
+    values are then trimmed, keys that are not numeric (ignoring '_') are
+    dropped, date is the observation time or 0, and the id hashes key and
+    label.  `day` defaults to the newest day present.  Returns the written
+    documents."""
+    day = resolve_day(spark, root, day)
+    return to_index_sink(spark, daily_documents(spark, root, day), sink, f"daily-{day}")
 
 
 def daily_reverse_index_value_ids(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
@@ -69,18 +83,26 @@ def all_day_documents(spark: SparkSession, root: str) -> DataFrame:
     return index_documents(facts, DAILY_KEYS, extra=[specs.DAY])
 
 
-def range_reverse_index(spark: SparkSession, root: str, first: str | None = None, last: str | None = None) -> DataFrame:
+def range_reverse_index(spark: SparkSession, root: str, first: str | None = None, last: str | None = None,
+                        sink: DocumentTable | None = None) -> DataFrame:
     """Catch-up rebuild of the daily index for days first..last inclusive
-    (default: every day present), one pass over the tables.  Late rows stay
-    with the day partition they sit in."""
+    (default: every day present), one pass over the tables, written to the
+    index sink.  Late rows stay with the day partition they sit in."""
     if first is None or last is None:
         lo, hi = day_range(spark, root, specs.INDEX_TABLES)
         first = lo if first is None else first
         last = hi if last is None else last
-    return range_documents(spark, root, str(first), str(last))
+    docs = range_documents(spark, root, str(first), str(last))
+    return to_index_sink(spark, docs, sink, f"range-{first}-{last}")
+
+
+def backfill_reverse_index(spark: SparkSession, root: str, sink: DocumentTable | None = None) -> DataFrame:
+    """The backfill documents (see `backfill_documents`) written to the
+    index sink; returns the written documents."""
+    return to_index_sink(spark, backfill_documents(spark, root), sink, "backfill")
 
 
-def backfill_reverse_index(spark: SparkSession, root: str) -> DataFrame:
+def backfill_documents(spark: SparkSession, root: str) -> DataFrame:
     """Index documents for all history from legacy_profile, legacy_usernames
     and legacy_usernames2 (16 attribute entries).  Per entry, rows are
     deduplicated as stored; keys are trimmed, must be digits apart from

@@ -139,7 +139,7 @@ def backfill_key_collisions(spark: SparkSession, root: str) -> DataFrame:
 def document_id_collisions(spark: SparkSession, root: str) -> DataFrame:
     """Backfill ids shared by documents with different values, or shorter
     than 32 characters."""
-    docs = index.backfill_reverse_index(spark, root)
+    docs = index.backfill_documents(spark, root)
     agg = docs.groupBy("id").agg(
         F.min("phonenum").alias("phonenum"),
         F.min("attriname").alias("attriname"),
@@ -153,7 +153,7 @@ def document_id_collisions(spark: SparkSession, root: str) -> DataFrame:
 def salt_bucket_balance(spark: SparkSession, root: str) -> DataFrame:
     """Backfill documents per two-digit salt prefix, with distinct keys and
     the share of all documents."""
-    docs = index.backfill_reverse_index(spark, root)
+    docs = index.backfill_documents(spark, root)
     agg = docs.groupBy(F.substring("phonenum", 1, 2).alias("bucket")).agg(
         F.count(F.lit(1)).alias("documents"), F.count_distinct("phonenum").alias("keys")
     )
@@ -337,8 +337,8 @@ def reconcile_index_and_cells(spark: SparkSession, root: str, day: str | None =
     """Keys of one day that reached only the index or only the wide-column
     store.  Both key sets are tagged and combined in one aggregate."""
     day = index.resolve_day(spark, root, day, specs.DAILY_TABLES)
-    idx = index.daily_reverse_index(spark, root, day).select(F.col("phonenum"), F.lit(1).alias("bit"))
-    cells = wide.daily_wide_column(spark, root, day).select(F.col("row_key").alias("phonenum"), F.lit(2).alias("bit"))
+    idx = index.daily_documents(spark, root, day).select(F.col("phonenum"), F.lit(1).alias("bit"))
+    cells = wide.daily_cell_set(spark, root, day).select(F.col("row_key").alias("phonenum"), F.lit(2).alias("bit"))
     mask = idx.unionByName(cells).groupBy("phonenum").agg(F.bit_or("bit").alias("m"))
     return mask.where(F.col("m") != 3).select(
         "phonenum", F.when(F.col("m") == 1, F.lit("index")).otherwise(F.lit("wide")).alias("only_in"))
@@ -362,7 +362,7 @@ def legacy_daily_profile_drift(spark: SparkSession, root: str) -> DataFrame:
     """Legacy profile values against the daily profile for the same salted
     key and field: both value sets (sorted) and whether they are the same,
     overlap or differ."""
-    legacy = wide.backfill_profile_cells(spark, root).where(F.col("qualifier").isin(list(DRIFT_QUALIFIERS)))
+    legacy = wide.profile_cells(spark, root).where(F.col("qualifier").isin(list(DRIFT_QUALIFIERS)))
     legacy = legacy.select("row_key", "qualifier", trim_text("value").alias("value")).where(F.col("value") != "")
     prof = scan_table(spark, root, "s_profile")
     t = trim_text(specs.KEY)

@@ -34,11 +34,7 @@ def stored_cells(spark: SparkSession, root: str) -> DataFrame:
     return scan_table(spark, root, STORE_TABLE).select(*STORE_COLUMNS)
 
 
-def day_load_version(day: str) -> int:
-    """Default version of the load of one day: epoch milliseconds of the
-    end of that day (00:00 UTC of the next day)."""
-    d = dt.datetime.strptime(str(day), "%Y%m%d").replace(tzinfo=dt.timezone.utc)
-    return int((d + dt.timedelta(days=1)).timestamp() * 1000)
+day_load_version = wide.day_load_version
 
 
 def newest_version(spark: SparkSession, root: str) -> int:
@@ -53,17 +49,27 @@ def _store(spark: SparkSession, root: str, loads_path: str | None, name: str) ->
 
 # --- reads of the existing store -------------------------------------------
 
-def compact_cell_store(spark: SparkSession, root: str) -> DataFrame:
-    """The newest version of every cell (keys compared exactly; empty values
-    are values).  Compacting the result again returns it unchanged."""
+def latest_view(spark: SparkSession, root: str) -> DataFrame:
+    """The newest version of every stored cell (keys compared exactly; empty
+    values are values)."""
     return latest_cells(stored_cells(spark, root))
 
 
-def write_compacted_store(spark: SparkSession, root: str, dest: str) -> DataFrame:
-    """Rewrite the store at `dest` keeping only the newest version of every
-    cell, partitioned by family; returns the written table."""
-    compact_cell_store(spark, root).write.mode("overwrite").partitionBy("family").parquet(dest)
-    return spark.read.parquet(dest).select(*STORE_COLUMNS)
+_STORE_SCHEMA = "row_key string, qualifier string, version bigint, value string, family string"
+
+
+def _rewrite(spark: SparkSession, cells: DataFrame, dest: str | None, name: str) -> DataFrame:
+    dest = dest or new_job_dir(spark, name)
+    cells.hint("rebalance", "family").write.mode("overwrite").partitionBy("family").parquet(dest)
+    return spark.read.schema(_STORE_SCHEMA).parquet(dest).select(*STORE_COLUMNS)
+
+
+def compact_cell_store(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Rewrite the store at `dest` (default: a new folder under the shared
+    folder) keeping only the newest version of every cell, partitioned by
+    family, and return the written table.  Compacting the result again
+    returns it unchanged."""
+    return _rewrite(spark, latest_view(spark, root), dest, "compacted-store")
 
 
 def store_snapshot_as_of(spark: SparkSession, root: str, moment_ms: int | None = None) -> DataFrame:
@@ -78,7 +84,7 @@ def entity_wide_rows(spark: SparkSession, root: str) -> DataFrame:
     """Each entity's current row per family: the latest value of every
     qualifier of a row key gathered into one map.  A group holds at most one
     entry per qualifier, so its size is bounded by the family's schema."""
-    latest = compact_cell_store(spark, root)
+    latest = latest_view(spark, root)
     return latest.groupBy("row_key", "family").agg(
         F.map_from_entries(F.collect_list(F.struct("qualifier", "value"))).alias("cells"),
         F.count(F.lit(1)).cast("int").alias("n_cells"),
@@ -102,7 +108,7 @@ def stale_row_keys(spark: SparkSession, root: str, cutoff_ms: int | None = None)
 def cell_volume_by_family(spark: SparkSession, root: str, limit_bytes: int = specs.MAX_CELL_BYTES) -> DataFrame:
     """Size of the current store per family: row keys, latest cells, their
     value bytes, the largest cell and the cells above the store's limit."""
-    latest = compact_cell_store(spark, root).withColumn("bytes", F.octet_length("value"))
+    latest = latest_view(spark, root).withColumn("bytes", F.octet_length("value"))
     return latest.groupBy("family").agg(
         F.count_distinct("row_key").alias("row_keys"),
         F.count(F.lit(1)).alias("cells"),
@@ -134,7 +140,7 @@ def index_from_cell_store(spark: SparkSession, root: str) -> DataFrame:
     """Rebuild index documents from the store's latest values: one document
     per mapped cell, date = the latest 'time' cell of the same row and
     family when it is an ASCII integer, else 0."""
-    latest = compact_cell_store(spark, root)
+    latest = latest_view(spark, root)
     label = F.create_map(*[x for f, q, l in STORE_INDEX_MAP for x in (F.lit(f"{f}\u0000{q}"), F.lit(l))])
     row = Window.partitionBy("row_key", "family")
     time_text = F.max(F.when(F.col("qualifier") == F.lit("time"), F.col("value"))).over(row)
@@ -174,7 +180,13 @@ def store_key_form_report(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def erase_entities(spark: SparkSession, root: str, numbers=("8610000000000",)) -> DataFrame:
+def erase_entities(spark: SparkSession, root: str, numbers=("8610000000000",), dest: str | None = None) -> DataFrame:
+    """Rewrite the store at `dest` (default: a new folder under the shared
+    folder) without the given 13-digit numbers and return it."""
+    return _rewrite(spark, cells_without(spark, root, numbers), dest, "erased-store")
+
+
+def cells_without(spark: SparkSession, root: str, numbers=("8610000000000",)) -> DataFrame:
     """Every stored row except those of the given 13-digit numbers, in their
     plain or salted form (exact text), all families and versions."""
     covered = sorted({k for n in numbers for k in (n, n[-specs.SALT_LENGTH:] + "_" + n)})
@@ -185,16 +197,10 @@ def erase_entities(spark: SparkSession, root: str, numbers=("8610000000000",)) -
     return cells.join(keys, "row_key", "left_anti")
 
 
-def write_erased_store(spark: SparkSession, root: str, dest: str, numbers=("8610000000000",)) -> DataFrame:
-    """Rewrite the store at `dest` without the given numbers."""
-    erase_entities(spark, root, numbers).write.mode("overwrite").partitionBy("family").parquet(dest)
-    return spark.read.parquet(dest).select(*STORE_COLUMNS)
-
-
 # --- loads ------------------------------------------------------------------
 
 def day_cells(spark: SparkSession, root: str, day: str) -> DataFrame:
-    return wide.daily_wide_column(spark, root, day)
+    return wide.daily_cell_set(spark, root, day)
 
 
 def write_cell_store(spark: SparkSession, root: str, day: str | None = None, version: int | None = None,
@@ -260,7 +266,7 @@ def backfill_then_daily_cells(spark: SparkSession, root: str, base_version: int
     (from 1) at base_version + i.  Returns the latest view."""
     base_version = newest_version(spark, root) + 1 if base_version is None else int(base_version)
     store = _store(spark, root, loads_path, "cell-loads")
-    backfill = wide.backfill_profile_cells(spark, root).unionByName(wide.backfill_account_cells(spark, root))
+    backfill = wide.profile_cells(spark, root).unionByName(wide.account_cells(spark, root))
     store.write_load(backfill, base_version)
     lo, hi = day_range(spark, root, specs.DAILY_TABLES)
     if lo is not None:
@@ -278,8 +284,8 @@ def daily_change_capture(spark: SparkSession, root: str, day: str | None = None)
     """Cells a day would add or change compared with the store's current
     values: 'added' where the cell has no current value, 'changed' where
     the value differs.  Cells equal to the current value give no row."""
-    new = wide.daily_wide_column(spark, root, day)
-    current = compact_cell_store(spark, root).select(*CELL_KEY, F.col("value").alias("old_value"))
+    new = wide.daily_cell_set(spark, root, day)
+    current = latest_view(spark, root).select(*CELL_KEY, F.col("value").alias("old_value"))
     joined = new.join(current, list(CELL_KEY), "left")
     changed = joined.where(F.col("old_value").isNull() | (F.col("old_value") != F.col("value")))
     return changed.select(

@@ -8,7 +8,9 @@ backfill loads the legacy profile and account tables under salted
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,9 @@ from revcell.operators.cells import to_cells
 from revcell.operators.coerce import coerce_column
 from revcell.operators.relational import project_by_fields, union_sources
 from revcell.plans.index import resolve_day
+from revcell.sinks.cell_table import CellStore
 from revcell.sources.registry import RecordSchema, latest_schemas
+from revcell.sources.storage import new_job_dir
 from revcell.sources.tables import scan_day, scan_days, scan_table
 
 
@@ -65,7 +69,36 @@ def daily_cells_by_day(spark: SparkSession, root: str, first: str, last: str, ta
     return union_sources(frames)
 
 
-def daily_wide_column(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
+def day_load_version(day: str) -> int:
+    """Default version of the load of one day: epoch milliseconds of the
+    end of that day (00:00 UTC of the next day)."""
+    d = dt.datetime.strptime(str(day), "%Y%m%d").replace(tzinfo=dt.timezone.utc)
+    return int((d + dt.timedelta(days=1)).timestamp() * 1000)
+
+
+def now_version() -> int:
+    """Version of a load with no day of its own: the current epoch millisecond."""
+    return int(time.time() * 1000)
+
+
+def to_cell_store(spark: SparkSession, cells: DataFrame, store: CellStore | None, version: int) -> DataFrame:
+    """Write distinct cells as one load of the cell store (default: a new
+    load folder under the shared folder) and return the written cells."""
+    store = store or CellStore(spark, new_job_dir(spark, "cell-loads"))
+    return store.write_load(cells, version).select("row_key", "family", "qualifier", "value")
+
+
+def daily_wide_column(spark: SparkSession, root: str, day: str | None = None, store: CellStore | None = None,
+                      version: int | None = None) -> DataFrame:
+    """One day of the four daily tables written to the cell store as one
+    load (default version: end of the day); returns the written cells.  See
+    `daily_cell_set` for the cells."""
+    day = resolve_day(spark, root, day, specs.DAILY_TABLES)
+    version = day_load_version(day) if version is None else int(version)
+    return to_cell_store(spark, daily_cell_set(spark, root, day), store, version)
+
+
+def daily_cell_set(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
     """One day of s_vid, s_hardware, s_profile and s_passwd as distinct
     cells, family = table name.  Each table is read through its latest
     registered schema (fields matched to columns by trimmed lower-case
@@ -125,7 +158,21 @@ def _legacy_cells(df: DataFrame, columns, family: str) -> DataFrame:
     return to_cells(rows, key, family, values)
 
 
-def backfill_profile_cells(spark: SparkSession, root: str) -> DataFrame:
+def backfill_profile_cells(spark: SparkSession, root: str, store: CellStore | None = None,
+                           version: int | None = None) -> DataFrame:
+    """The legacy profile cells (see `profile_cells`) written to the cell
+    store as one load (default version: now); returns the written cells."""
+    return to_cell_store(spark, profile_cells(spark, root), store, now_version() if version is None else version)
+
+
+def backfill_account_cells(spark: SparkSession, root: str, store: CellStore | None = None,
+                           version: int | None = None) -> DataFrame:
+    """The legacy account cells (see `account_cells`) written to the cell
+    store as one load (default version: now); returns the written cells."""
+    return to_cell_store(spark, account_cells(spark, root), store, now_version() if version is None else version)
+
+
+def profile_cells(spark: SparkSession, root: str) -> DataFrame:
     """All legacy profile history as distinct cells of family s_profile
     under canonical salted keys; legacy names become today's (capital ->
     asset, carnum -> platenum, id -> idcard); values are stored untrimmed;
@@ -134,7 +181,7 @@ def backfill_profile_cells(spark: SparkSession, root: str) -> DataFrame:
     return _legacy_cells(df, specs.PROFILE_CELL_COLUMNS, specs.PROFILE_FAMILY).distinct()
 
 
-def backfill_account_cells(spark: SparkSession, root: str) -> DataFrame:
+def account_cells(spark: SparkSession, root: str) -> DataFrame:
     """Both legacy account tables, aligned to today's column names, as
     distinct cells of family s_vid under canonical salted keys."""
     frames = [
@@ -193,7 +240,7 @@ def assign_cell_batches(spark: SparkSession, root: str, day: str | None = None,
     records / batch_size buckets, then numbered within a bucket in
     (family, row_key) order, so the assignment is the same on every run
     and no task sorts more than a bucket."""
-    cells = daily_wide_column(spark, root, day)
+    cells = daily_cell_set(spark, root, day)
     records = cells.groupBy("family", "row_key").agg(F.count(F.lit(1)).alias("cells"))
     return batch_records(records, batch_size)
 

@@ -21,7 +21,7 @@ def test_partitioned_tables_prune_and_list_days(spark, sf0001):
         assert tables._listed_days(spark, root, ["s_vid"]) is not None
         lo, hi = tables.day_range(spark, sf0001, ["s_vid", "s_hardware", "s_profile"])
         assert tables.day_range(spark, root, ["s_vid", "s_hardware", "s_profile"]) == (lo, hi)
-        docs = index.daily_reverse_index(spark, root, "20240310")
+        docs = index.daily_documents(spark, root, "20240310")
         plan = docs._jdf.queryExecution().executedPlan().toString()
         assert "PartitionFilters: [isnotnull(day" in plan and "(day#" in plan
         got = sorted(map(tuple, docs.select(*sorted(docs.columns)).collect()))
