@@ -1,7 +1,9 @@
 """Scans of the source tables.
 
 Tables live under one root folder as `<root>/<name>.parquet` (a file or a
-folder of files, optionally Hive-partitioned by `day`).  Reads are lazy so
+folder of files, optionally Hive-partitioned by `day`), or in the catalog:
+a root of the form `catalog:<database>` reads `<database>.<name>` through
+`spark.table`.  Reads are lazy so
 Catalyst pushes filters and column pruning into the Parquet scan; a day
 filter on a Hive-partitioned table prunes to that partition.
 """
@@ -22,8 +24,13 @@ def table_path(root: str, table: str) -> str:
     return os.path.join(root, f"{table}.parquet")
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 def scan_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """All of one table."""
+    if root.startswith(CATALOG_PREFIX):
+        return spark.table(f"{root[len(CATALOG_PREFIX):]}.{table}")
     return spark.read.parquet(table_path(root, table))
 
 
@@ -55,6 +62,8 @@ _DAY_DIR = re.compile(r"/" + specs.DAY + r"=([^/]+)/")
 def _listed_days(spark: SparkSession, root: str, tables: Iterable[str]) -> set[str] | None:
     """Days of Hive-partitioned tables, read from the file listing alone
     (no data is scanned); None when a table is not laid out by day."""
+    if root.startswith(CATALOG_PREFIX):
+        return None
     days: set[str] = set()
     for t in tables:
         files = scan_table(spark, root, t).inputFiles()
