@@ -248,3 +248,47 @@ def test_backfill_stops_at_first_failure_and_resumes(spark, sf0001):
     assert set(resumed) == {"profile", "accounts"}
     idx = DocumentTable(spark, os.path.join(run_dir, "index")).read()
     assert idx.count() == index.backfill_reverse_index(spark, sf0001).count()
+
+
+class _FileWriter:
+    """A made-up external store for the test: appends flushed puts to a file."""
+
+    def __init__(self, folder):
+        import uuid
+
+        self.path = os.path.join(folder, f"{uuid.uuid4().hex}.txt")
+        self.buffer = []
+
+    def put(self, row_key, family, cells):
+        self.buffer.append((row_key, family, list(cells)))
+
+    def flush(self):
+        assert 0 < len(self.buffer) <= 50
+        with open(self.path, "a", encoding="utf-8") as f:
+            for rk, fam, cells in self.buffer:
+                for q, v in cells:
+                    f.write(repr((rk, fam, q, v)) + "\n")
+        self.buffer = []
+
+    def close(self):
+        assert not self.buffer
+
+
+def test_external_writer_writes_every_cell_once(spark, sf0001):
+    import ast
+    import tempfile
+
+    from revcell.plans import wide
+    from revcell.sinks.external import write_cells_external
+
+    folder = tempfile.mkdtemp(prefix="revcell-ext-")
+    cells = wide.daily_cell_set(spark, sf0001)
+    report = write_cells_external(cells, lambda: _FileWriter(folder), batch_size=50).collect()
+    written = []
+    for name in os.listdir(folder):
+        with open(os.path.join(folder, name), encoding="utf-8") as f:
+            written += [ast.literal_eval(line) for line in f]
+    expected = [tuple(r) for r in cells.select("row_key", "family", "qualifier", "value").collect()]
+    assert Counter(written) == Counter(expected)
+    assert sum(r.cells for r in report) == len(expected)
+    assert sum(r.records for r in report) == cells.select("row_key", "family").distinct().count()
