@@ -44,7 +44,7 @@ def to_index_sink(spark: SparkSession, documents: DataFrame, sink: DocumentTable
     table in a new folder under the shared folder) and return the written
     documents."""
     sink = sink or DocumentTable(spark, new_job_dir(spark, "index"))
-    sink.write(documents, load)
+    sink.write(documents, load, count=False)
     return sink.read(load)
 
 
