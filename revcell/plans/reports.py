@@ -424,3 +424,30 @@ def coercion_error_report(spark: SparkSession, root: str, tables=specs.DAILY_TAB
             F.count(F.lit(1)).alias("rows"))
         out = counted.select("subject", F.col("version").cast("int"), "field", "raw_value", "rows").unionByName(out)
     return out
+
+
+_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+
+
+def value_case_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Index values of one label that differ only in ASCII letter case
+    (for example e-mail addresses typed differently), over all days: per
+    (label, case-folded value) with two or more spellings, the spellings,
+    documents and distinct numbers.  Such values split one fact into
+    several documents and ids."""
+    docs = index.all_day_documents(spark, root).where(F.col("attrivalue") != "")
+    folded = F.translate("attrivalue", _UPPER, _UPPER.lower())
+    agg = docs.groupBy("attriname", folded.alias("folded_value")).agg(
+        F.count_distinct("attrivalue").alias("variants"),
+        F.count(F.lit(1)).alias("documents"),
+        F.count_distinct("phonenum").alias("keys"),
+    )
+    return agg.where(F.col("variants") >= 2)
+
+
+def cell_version_depth(spark: SparkSession, root: str) -> DataFrame:
+    """How many versions the store keeps per cell, per family: cells by
+    number of stored versions, to plan compaction."""
+    per_cell = scan_table(spark, root, "cell_store").groupBy("row_key", "family", "qualifier").agg(
+        F.count(F.lit(1)).alias("versions"))
+    return per_cell.groupBy("family", "versions").agg(F.count(F.lit(1)).alias("cells"))
