@@ -292,3 +292,42 @@ def daily_change_capture(spark: SparkSession, root: str, day: str | None = None)
         *CELL_KEY, "old_value", F.col("value").alias("new_value"),
         F.when(F.col("old_value").isNull(), F.lit("added")).otherwise(F.lit("changed")).alias("change"),
     )
+
+
+# --- bucketed compacted store ---------------------------------------------
+
+def save_bucketed_store(cells: DataFrame, table: str, buckets: int) -> None:
+    """Save the latest view of `cells` as a catalog table bucketed (and
+    sorted) by the cell key.  Later merges read it without a shuffle: only
+    the incoming load is redistributed to the table's buckets."""
+    (latest_cells(cells).write.mode("overwrite").format("parquet")
+     .bucketBy(buckets, *CELL_KEY).sortBy(*CELL_KEY).saveAsTable(table))
+
+
+def merge_into_bucketed_store(spark: SparkSession, table: str, load: DataFrame) -> DataFrame:
+    """Latest view of a bucketed compacted store after one load (cells with
+    a version).  The load is reduced to its latest cells and hash
+    partitioned to the table's buckets; the table side is read bucket by
+    bucket, so the store itself is never shuffled.  Per cell the higher
+    (version, value) wins, as in the full latest view."""
+    base = spark.table(table)
+    buckets = table_buckets(spark, table)
+    # Same hash and bucket count as the table: the join then needs no
+    # exchange on the table side.
+    new = latest_cells(load.repartition(buckets, *CELL_KEY)).select(
+        *CELL_KEY, F.col("version").alias("nv"), F.col("value").alias("nval"))
+    joined = base.join(new, list(CELL_KEY), "full_outer")
+    old = F.struct(F.col("version").alias("v"), F.col("value").alias("x"))
+    inc = F.struct(F.col("nv").alias("v"), F.col("nval").alias("x"))
+    best = (F.when(F.col("nv").isNull(), old).when(F.col("version").isNull(), inc)
+            .otherwise(F.greatest(old, inc)))
+    return joined.select(*CELL_KEY, best.alias("b")).select(
+        *CELL_KEY, F.col("b.v").alias("version"), F.col("b.x").alias("value"))
+
+
+def table_buckets(spark: SparkSession, table: str) -> int:
+    """Bucket count of a catalog table (from its metadata)."""
+    for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect():
+        if r["col_name"] == "Num Buckets":
+            return int(r["data_type"])
+    raise ValueError(f"{table} is not bucketed")
