@@ -9,8 +9,6 @@ holds a large share of all cells does not overload one task.
 
 from __future__ import annotations
 
-import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,7 +17,7 @@ from revcell import specs
 from revcell.functions.ids import document_id
 from revcell.functions.keys import salted_form
 from revcell.functions.text import trim_text
-from revcell.operators.cells import CELL_KEY, STORE_COLUMNS, latest_cells, with_version
+from revcell.operators.cells import CELL_KEY, STORE_COLUMNS, latest_cells
 from revcell.plans import wide
 from revcell.plans.index import resolve_day
 from revcell.sinks.cell_table import CellStore

@@ -1,6 +1,5 @@
 """Reverse-index jobs against their reference SQL and edge cases."""
 
-from pyspark.sql import functions as F
 
 from revcell.plans import index
 from revcell.plans.sql import load
