@@ -20,24 +20,35 @@ STORE_COLUMNS = ("row_key", "family", "qualifier", "version", "value")
 CELL_KEY = ("row_key", "family", "qualifier")
 
 
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def to_cells(df: DataFrame, key: Column, family, values: Sequence[tuple[str, Column]],
              extra: Sequence[str] = ()) -> DataFrame:
     """One text cell per non-null value: `values` pairs a qualifier with a
     Column of the input.  Rows with a null key give no cells.  `family` is
-    a literal name or a Column; `extra` columns are carried along."""
+    a literal name or a Column; `extra` columns are carried along.
+
+    The values are unpivoted under their qualifier names, so the qualifier
+    column comes straight out of the unpivot (an Expand in the plan)."""
     fam = F.lit(family) if isinstance(family, str) else family
+    ids = ["row_key", "family", *extra]
+    quals = [q for q, _ in values]
+    direct = len(set(quals)) == len(quals) and not set(quals) & set(ids)
+    names = quals if direct else [f"c{i}" for i in range(len(values))]
     wide = df.select(
         key.alias("row_key"),
         fam.alias("family"),
         *[F.col(c) for c in extra],
-        *[v.cast("string").alias(f"c{i}") for i, (_, v) in enumerate(values)],
-    ).where(F.col("row_key").isNotNull())
-    ids = ["row_key", "family", *extra]
-    long = wide.unpivot(ids, [f"c{i}" for i in range(len(values))], "slot", "value")
-    qualifier = F.create_map(*[x for i, (q, _) in enumerate(values) for x in (F.lit(f"c{i}"), F.lit(q))])
-    return long.where(F.col("value").isNotNull()).select(
-        "row_key", "family", qualifier[F.col("slot")].alias("qualifier"), "value", *extra
+        *[v.cast("string").alias(n) for n, (_, v) in zip(names, values)],
     )
+    long = wide.unpivot(ids, [F.col(_quote(n)) for n in names], "qualifier" if direct else "slot", "value")
+    kept = long.where(F.col("value").isNotNull() & F.col("row_key").isNotNull())
+    if direct:
+        return kept if not extra else kept.select("row_key", "family", "qualifier", "value", *extra)
+    qualifier = F.create_map(*[x for i, q in enumerate(quals) for x in (F.lit(f"c{i}"), F.lit(q))])
+    return kept.select("row_key", "family", qualifier[F.col("slot")].alias("qualifier"), "value", *extra)
 
 
 def latest_cells(cells: DataFrame) -> DataFrame:
