@@ -25,7 +25,7 @@ from revcell.operators.relational import project_by_fields, union_sources
 from revcell.plans.index import resolve_day
 from revcell.sinks.cell_table import CellStore
 from revcell.sources.registry import RecordSchema, latest_schemas
-from revcell.sources.storage import new_job_dir
+from revcell.sources.storage import ensure_checkpoint_dir, new_job_dir
 from revcell.sources.tables import scan_day, scan_days, scan_table
 
 
@@ -246,7 +246,11 @@ def assign_cell_batches(spark: SparkSession, root: str, day: str | None = None,
 
 
 def batch_records(records: DataFrame, batch_size: int, order=("family", "row_key")) -> DataFrame:
-    """Reproducible batch ids for records with a unique `order`."""
+    """Reproducible batch ids for records with a unique `order`.  The
+    records are checkpointed once, so sizing the buckets and numbering the
+    records read the same materialised rows instead of recomputing them."""
+    ensure_checkpoint_dir(records.sparkSession)
+    records = records.checkpoint()
     n = records.count()
     buckets = max(1, math.ceil(n / batch_size))
     from pyspark.sql import Window
