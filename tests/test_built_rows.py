@@ -50,3 +50,18 @@ def test_device_switches_across_hour_buckets(spark):
         ("8610000000001", 7300, "b", "a"),
         ("8610000000002", 10, "a", "b"),
     ]
+
+
+def test_sketch_counts_are_exact_for_small_groups(spark):
+    from pyspark.sql import functions as F
+
+    from revcell.plans.approx import sketch_then_exact
+
+    sizes = {"tiny": 5, "small": 150, "large": 20000}
+    frames = [spark.range(n).select(F.lit(g).alias("g"), (F.col("id") % n).cast("string").alias("v"))
+              for g, n in sizes.items()]
+    df = frames[0].unionByName(frames[1]).unionByName(frames[2])
+    df = df.unionByName(df.limit(50)).unionByName(spark.createDataFrame([("tiny", None)], "g string, v string"))
+    got = {r.g: r.n for r in sketch_then_exact(df, ["g"], "v", "n").collect()}
+    assert got["tiny"] == 5 and got["small"] == 150
+    assert abs(got["large"] - 20000) <= 0.05 * 20000
