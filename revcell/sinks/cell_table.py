@@ -47,10 +47,11 @@ class CellStore:
             out = out.unionByName(f)
         return out
 
-    def write_load(self, cells: DataFrame, version=None) -> DataFrame:
+    def write_load(self, cells: DataFrame, version=None, read_back: bool = True) -> DataFrame | None:
         """Write one load: distinct cells at `version` (or the cells' own
         `version` column when None).  Rewrites only the versions present
-        in the load.  Returns the rows now stored for those versions."""
+        in the load.  Returns the rows now stored for those versions (or
+        None with `read_back=False`, which skips listing the table)."""
         rows = cells if version is None else with_version(cells.select("row_key", "family", "qualifier", "value").distinct(), version)
         (
             # Rebalance lets adaptive execution split a large (version,
@@ -63,6 +64,8 @@ class CellStore:
             .partitionBy("version", "family")
             .parquet(self.loads_path)
         )
+        if not read_back:
+            return None
         written = self._loads()
         if version is not None:
             written = written.where(F.col("version") == F.lit(int(version)))
