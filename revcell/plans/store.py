@@ -219,7 +219,7 @@ def upsert_cell_store(spark: SparkSession, root: str, day: str | None = None, ve
     day = resolve_day(spark, root, day, specs.DAILY_TABLES)
     version = day_load_version(day) if version is None else int(version)
     store = _store(spark, root, loads_path, "cell-loads")
-    store.write_load(day_cells(spark, root, day), version)
+    store.write_load(day_cells(spark, root, day), version, read_back=False)
     return store.latest()
 
 
@@ -232,7 +232,7 @@ def rerun_day_load(spark: SparkSession, root: str, loads_path: str, day: str | N
     day = resolve_day(spark, root, day, specs.DAILY_TABLES)
     version = day_load_version(day) if version is None else int(version)
     store = _store(spark, root, loads_path, "cell-loads")
-    store.write_load(day_cells(spark, root, day), version)
+    store.write_load(day_cells(spark, root, day), version, read_back=False)
     return store.latest()
 
 
@@ -252,7 +252,8 @@ def catch_up_missed_days(spark: SparkSession, root: str, first: str | None = Non
     cells = wide.daily_cells_by_day(spark, root, first, last).distinct()
     offset = F.datediff(F.to_date(specs.DAY, "yyyyMMdd"), F.to_date(F.lit(first), "yyyyMMdd"))
     store.write_load(cells.select("row_key", "family", "qualifier",
-                                  (F.lit(base_version) + offset).cast("bigint").alias("version"), "value"))
+                                  (F.lit(base_version) + offset).cast("bigint").alias("version"), "value"),
+                     read_back=False)
     return store.latest()
 
 
@@ -265,7 +266,7 @@ def backfill_then_daily_cells(spark: SparkSession, root: str, base_version: int
     base_version = newest_version(spark, root) + 1 if base_version is None else int(base_version)
     store = _store(spark, root, loads_path, "cell-loads")
     backfill = wide.profile_cells(spark, root).unionByName(wide.account_cells(spark, root))
-    store.write_load(backfill, base_version)
+    store.write_load(backfill, base_version, read_back=False)
     lo, hi = day_range(spark, root, specs.DAILY_TABLES)
     if lo is not None:
         cells = wide.daily_cells_by_day(spark, root, lo, hi).distinct()
@@ -274,7 +275,7 @@ def backfill_then_daily_cells(spark: SparkSession, root: str, base_version: int
         pos = days.select(specs.DAY, F.row_number().over(Window.orderBy(specs.DAY)).alias("i"))
         versioned = cells.join(F.broadcast(pos), specs.DAY).select(
             "row_key", "family", "qualifier", (F.lit(base_version) + F.col("i")).cast("bigint").alias("version"), "value")
-        store.write_load(versioned)
+        store.write_load(versioned, read_back=False)
     return store.latest()
 
 
