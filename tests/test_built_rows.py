@@ -65,3 +65,18 @@ def test_sketch_counts_are_exact_for_small_groups(spark):
     got = {r.g: r.n for r in sketch_then_exact(df, ["g"], "v", "n").collect()}
     assert got["tiny"] == 5 and got["small"] == 150
     assert abs(got["large"] - 20000) <= 0.05 * 20000
+
+
+def test_reverse_lookup_list_and_table_agree(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from revcell.plans import index
+
+    docs = index.all_day_documents(spark, sf0001).where(F.col("attrivalue") != "")
+    pairs = [(r.attriname, r.attrivalue) for r in docs.select("attriname", "attrivalue").distinct().limit(30).collect()]
+    pairs.append(("imei", "no such value"))  # made up: matches nothing
+    by_list = analytics.reverse_lookup(spark, sf0001, pairs)
+    table = spark.createDataFrame(pairs, "attriname string, attrivalue string")
+    by_table = analytics.reverse_lookup(spark, sf0001, table)
+    assert by_list.count() > 0
+    assert sorted(map(tuple, by_list.collect())) == sorted(map(tuple, by_table.select(*by_list.columns).collect()))
