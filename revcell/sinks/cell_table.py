@@ -67,6 +67,9 @@ class CellStore:
         if not read_back:
             return None
         written = self._loads()
+        if written is None:  # an empty load wrote no files
+            return self.spark.createDataFrame([], "row_key string, family string, qualifier string, "
+                                                  "version bigint, value string")
         if version is not None:
             written = written.where(F.col("version") == F.lit(int(version)))
         return written

@@ -80,3 +80,10 @@ def test_reverse_lookup_list_and_table_agree(spark, sf0001):
     by_table = analytics.reverse_lookup(spark, sf0001, table)
     assert by_list.count() > 0
     assert sorted(map(tuple, by_list.collect())) == sorted(map(tuple, by_table.select(*by_list.columns).collect()))
+
+
+def test_loading_an_empty_day_appends_nothing(spark, sf0001):
+    from revcell.plans import index, store
+
+    assert store.write_cell_store(spark, sf0001, day="19990101").count() == 0
+    assert index.daily_reverse_index(spark, sf0001, day="19990101").count() == 0
