@@ -62,3 +62,54 @@ def test_core_plans_run_no_python(spark, sf001):
         plan = df._jdf.queryExecution().executedPlan().toString()
         assert not re.search(r"EvalPython|MapInArrow|MapInPandas|PythonUDF", plan)
         assert plan.count("Exchange") == 1
+
+
+def _varint(buf, i):
+    shift = result = 0
+    while True:
+        b = buf[i]
+        i += 1
+        result |= (b & 0x7F) << shift
+        shift += 7
+        if b < 0x80:
+            return (result >> 1) ^ -(result & 1), i
+
+
+def _decode(payload, n):
+    """Decoder written for the test from the Avro spec: string, union of
+    null and string, long."""
+    out, i = [], 0
+    for _ in range(n):
+        ln, i = _varint(payload, i)
+        s = payload[i:i + ln].decode("utf-8")
+        i += ln
+        branch, i = _varint(payload, i)
+        v = None
+        if branch == 1:
+            ln, i = _varint(payload, i)
+            v = payload[i:i + ln].decode("utf-8")
+            i += ln
+        n_, i = _varint(payload, i)
+        out.append((s, v, n_))
+    assert i == len(payload)
+    return out
+
+
+RECORDS = st.lists(
+    st.tuples(st.text(max_size=12), st.one_of(st.none(), st.text(max_size=12)),
+              st.integers(min_value=-(2 ** 63), max_value=2 ** 63 - 1)),
+    min_size=0, max_size=40)
+
+
+@settings(max_examples=6, deadline=None)
+@given(RECORDS)
+def test_avro_round_trip(spark, records):
+    from revcell.operators.batches import encode_avro_batches
+    from revcell.sources.registry import Field
+
+    df = spark.createDataFrame(records, "k string, v string, n long").repartition(3)
+    fields = [Field("k", "string"), Field("v", ["null", "string"]), Field("n", "long")]
+    batches = encode_avro_batches(df, fields, 7).collect()
+    assert all(1 <= b.n_records <= 7 for b in batches)
+    decoded = [r for b in batches for r in _decode(bytes(b.payload), b.n_records)]
+    assert sorted(decoded, key=repr) == sorted(records, key=repr)
