@@ -113,3 +113,26 @@ def test_avro_round_trip(spark, records):
     assert all(1 <= b.n_records <= 7 for b in batches)
     decoded = [r for b in batches for r in _decode(bytes(b.payload), b.n_records)]
     assert sorted(decoded, key=repr) == sorted(records, key=repr)
+
+
+CELLS = st.lists(
+    st.tuples(st.sampled_from(["r1", "r2", "0001_r"]), st.sampled_from(["f", "g"]), st.sampled_from(["q", "Q", "q "]),
+              st.integers(min_value=0, max_value=5), st.text(alphabet="ab é", max_size=3)),
+    min_size=1, max_size=50)
+
+
+@settings(max_examples=6, deadline=None)
+@given(CELLS)
+def test_latest_view_matches_brute_force(spark, cells):
+    from revcell.operators.cells import latest_cells
+
+    best = {}
+    for rk, fam, q, v, val in cells:
+        key = (rk, fam, q)
+        cand = (v, val.encode("utf-8"))
+        if key not in best or cand > best[key]:
+            best[key] = cand
+    want = sorted((k[0], k[1], k[2], v, b.decode("utf-8")) for k, (v, b) in best.items())
+    df = spark.createDataFrame(cells, "row_key string, family string, qualifier string, version bigint, value string")
+    got = sorted(map(tuple, latest_cells(df.union(df).repartition(4)).collect()))
+    assert got == want
