@@ -136,3 +136,64 @@ def test_latest_view_matches_brute_force(spark, cells):
     df = spark.createDataFrame(cells, "row_key string, family string, qualifier string, version bigint, value string")
     got = sorted(map(tuple, latest_cells(df.union(df).repartition(4)).collect()))
     assert got == want
+
+
+INT_RANGE = {"int": 2 ** 31, "long": 2 ** 63}
+
+
+def convert_ref(value, avro_type):
+    """The conversion rules stated in Python: (failed, text or None)."""
+    if value is None:
+        return False, None
+    s = strip_controls(value)
+    blank = s in ("", "null")
+    if isinstance(avro_type, list):
+        for m in avro_type:
+            if m == "null":
+                continue
+            failed, out = convert_ref(value, m)
+            if failed:
+                return True, None
+            if out is not None:
+                return False, out
+        return False, None
+    if avro_type in ("string", "bytes"):
+        return False, s
+    if avro_type == "boolean":
+        return False, None if blank else ("true" if s.lower() == "true" else "false")
+    if isinstance(avro_type, str) and avro_type in INT_RANGE:
+        if blank:
+            return False, None
+        if not re.fullmatch(r"[+-]?[0-9]+", s):
+            return True, None
+        n = int(s)
+        lim = INT_RANGE[avro_type]
+        return (True, None) if not -lim <= n < lim else (False, str(n))
+    return (False, None) if blank else (True, None)
+
+
+TEXTS = st.lists(st.one_of(
+    st.none(),
+    st.text(alphabet="0123456789+- \tnulTRUEabc", max_size=12),
+    st.integers(min_value=-(2 ** 64), max_value=2 ** 64).map(str),
+    st.sampled_from(["", "null", " 007 ", "+128", "2147483648", "-2147483648", "true", "TRUE", "yes", "１"]),
+), min_size=1, max_size=40)
+TYPES = ["int", "long", ["null", "int"], ["int", "string"], ["string", "long"], "boolean", ["null", "boolean"],
+         "string", {"type": "array", "items": "string"}]
+
+
+@settings(max_examples=6, deadline=None)
+@given(TEXTS)
+def test_coercion_matches_its_statement(spark, values):
+    from revcell.operators.coerce import coerce_column, conversion_fails
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    for t in TYPES:
+        fails = {r.i: r.f for r in df.select("i", conversion_fails("v", t).alias("f")).collect()}
+        ok_rows = df.where(~conversion_fails("v", t))
+        got = {r.i: r.c for r in ok_rows.select("i", coerce_column("v", t, "v").alias("c")).collect()}
+        for i, v in enumerate(values):
+            failed, out = convert_ref(v, t)
+            assert bool(fails[i]) == failed, (t, v)
+            if not failed:
+                assert got[i] == out, (t, v)
