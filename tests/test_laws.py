@@ -292,3 +292,25 @@ def test_external_writer_writes_every_cell_once(spark, sf0001):
     assert Counter(written) == Counter(expected)
     assert sum(r.cells for r in report) == len(expected)
     assert sum(r.records for r in report) == cells.select("row_key", "family").distinct().count()
+
+
+def test_index_payloads_decode_with_the_avro_library(spark, sf0001):
+    import json
+
+    schema_json = publish.index_schema(spark, sf0001)
+    record = {"type": "record", "name": "reverse_index",
+              "fields": [{"name": f.name, "type": f.type} for f in schema_json.fields]}
+    jvm = spark._jvm
+    schema = jvm.org.apache.avro.Schema.Parser().parse(json.dumps(record))
+    reader = jvm.org.apache.avro.generic.GenericDatumReader(schema)
+    decoded = []
+    for b in publish.index_avro_batches(spark, sf0001, batch_size=9).collect():
+        dec = jvm.org.apache.avro.io.DecoderFactory.get().binaryDecoder(bytearray(bytes(b.payload)), None)
+        n = 0
+        while not dec.isEnd():
+            rec = json.loads(reader.read(None, dec).toString())
+            decoded.append(tuple(rec[f.name] for f in schema_json.fields))
+            n += 1
+        assert n == b.n_records
+    docs = publish.conform_documents_to_schema(spark, sf0001).collect()
+    assert Counter(decoded) == Counter(tuple(r) for r in docs)
