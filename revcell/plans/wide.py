@@ -249,6 +249,8 @@ def batch_records(records: DataFrame, batch_size: int, order=("family", "row_key
     """Reproducible batch ids for records with a unique `order`.  The
     records are checkpointed once, so sizing the buckets and numbering the
     records read the same materialised rows instead of recomputing them."""
+    if batch_size < 1:
+        raise ValueError("batch_size must be positive")
     ensure_checkpoint_dir(records.sparkSession)
     records = records.checkpoint()
     n = records.count()
