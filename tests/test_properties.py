@@ -197,3 +197,46 @@ def test_coercion_matches_its_statement(spark, values):
             assert bool(fails[i]) == failed, (t, v)
             if not failed:
                 assert got[i] == out, (t, v)
+
+
+def key_class_ref(raw):
+    if raw is None:
+        return "null"
+    t = strip_controls(raw)
+    if re.fullmatch(r"861[0-9]{10}", t):
+        return "clean13"
+    if re.fullmatch(r"[0-9]{4}_861[0-9]{10}", t):
+        return "salted_underscore"
+    if re.fullmatch(r"[0-9]{4}-861[0-9]{10}", t):
+        return "salted_dash"
+    if re.fullmatch(r"[0-9]+", t):
+        return "other_digits"
+    return "other"
+
+
+def outcome_ref(raw):
+    t = strip_controls(raw)
+    d = t.replace("-", "")
+    if d == "" or not all(c.isdecimal() for c in d):
+        return "not_numeric"
+    return "ok" if canonical(raw) is not None else "bad_length"
+
+
+FORMS = st.lists(st.one_of(
+    st.none(),
+    st.text(CHARS, max_size=20),
+    st.from_regex(r"\A[ \t]?(861[0-9]{10}|[0-9]{4}[_-]861[0-9]{10}|[0-9]{1,15}|1[0-9]{10})[ \n]?\Z"),
+), min_size=1, max_size=60)
+
+
+@settings(max_examples=8, deadline=None)
+@given(FORMS)
+def test_key_classes_and_outcomes_match_their_statement(spark, keys):
+    from revcell.functions.keys import backfill_key_outcome, key_class
+
+    df = spark.createDataFrame([(k,) for k in keys], "k string")
+    got = df.select(key_class("k").alias("c"), backfill_key_outcome("k").alias("o")).collect()
+    for k, r in zip(keys, got):
+        assert r.c == key_class_ref(k), repr(k)
+        if k is not None:
+            assert r.o == outcome_ref(k), repr(k)
