@@ -314,3 +314,11 @@ def test_index_payloads_decode_with_the_avro_library(spark, sf0001):
         assert n == b.n_records
     docs = publish.conform_documents_to_schema(spark, sf0001).collect()
     assert Counter(decoded) == Counter(tuple(r) for r in docs)
+
+
+def test_backfill_with_index_disabled_writes_no_index(spark, sf0001):
+    run_dir = new_job_dir(spark, "backfill-wide-only")
+    rep = publish.run_backfill(spark, sf0001, run_dir, settings={"save_wide": "true"}).collect()
+    assert [r.output for r in rep] == ["profile", "accounts"]
+    assert all(r.status == "ok" and r.records > 0 for r in rep)
+    assert not os.path.exists(os.path.join(run_dir, "index"))
