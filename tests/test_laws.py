@@ -322,3 +322,12 @@ def test_backfill_with_index_disabled_writes_no_index(spark, sf0001):
     assert [r.output for r in rep] == ["profile", "accounts"]
     assert all(r.status == "ok" and r.records > 0 for r in rep)
     assert not os.path.exists(os.path.join(run_dir, "index"))
+
+
+def test_erasing_a_long_list_matches_a_short_one(spark, sf0001):
+    short = store.cells_without(spark, sf0001, ("8610000000000",))
+    # Made-up numbers that are not in the store, to push the list past the literal-filter size.
+    filler = tuple(f"86199{i:08d}" for i in range(10_001))
+    long = store.cells_without(spark, sf0001, ("8610000000000",) + filler)
+    assert "Join" in long._jdf.queryExecution().executedPlan().toString()
+    assert Counter(map(tuple, short.collect())) == Counter(map(tuple, long.collect()))
