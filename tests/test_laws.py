@@ -331,3 +331,12 @@ def test_erasing_a_long_list_matches_a_short_one(spark, sf0001):
     long = store.cells_without(spark, sf0001, ("8610000000000",) + filler)
     assert "Join" in long._jdf.queryExecution().executedPlan().toString()
     assert Counter(map(tuple, short.collect())) == Counter(map(tuple, long.collect()))
+
+
+def test_routing_balances_endpoints(spark, sf0001):
+    routed = publish.route_index_batches(spark, sf0001, batch_size=5, endpoints=("a:1", "b:2", "c:3"), start=2)
+    rows = sorted(routed.collect(), key=lambda r: r.batch)
+    counts = Counter(r.endpoint for r in rows)
+    assert max(counts.values()) - min(counts.values()) <= 1
+    ring = ["a:1", "b:2", "c:3"]
+    assert [r.endpoint for r in rows] == [ring[(k + 2) % 3] for k in range(len(rows))]
