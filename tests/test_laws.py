@@ -340,3 +340,11 @@ def test_routing_balances_endpoints(spark, sf0001):
     assert max(counts.values()) - min(counts.values()) <= 1
     ring = ["a:1", "b:2", "c:3"]
     assert [r.endpoint for r in rows] == [ring[(k + 2) % 3] for k in range(len(rows))]
+
+
+def test_value_ids_identify_facts(spark, sf001):
+    docs = index.daily_reverse_index_value_ids(spark, sf001)
+    per_id = docs.groupBy("id").agg(F.count_distinct("phonenum", "attriname", "attrivalue").alias("facts"))
+    assert per_id.where("facts != 1").count() == 0
+    per_fact = docs.groupBy("phonenum", "attriname", "attrivalue").agg(F.count_distinct("id").alias("ids"))
+    assert per_fact.where("ids != 1").count() == 0
