@@ -348,3 +348,10 @@ def test_value_ids_identify_facts(spark, sf001):
     assert per_id.where("facts != 1").count() == 0
     per_fact = docs.groupBy("phonenum", "attriname", "attrivalue").agg(F.count_distinct("id").alias("ids"))
     assert per_fact.where("ids != 1").count() == 0
+
+
+def test_snapshot_at_the_newest_version_equals_compaction(spark, sf001):
+    newest = store.newest_version(spark, sf001)
+    snap = store.store_snapshot_as_of(spark, sf001, newest)
+    assert Counter(map(tuple, snap.collect())) == Counter(map(tuple, store.latest_view(spark, sf001).collect()))
+    assert store.store_snapshot_as_of(spark, sf001, 0).count() == 0
