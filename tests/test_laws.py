@@ -355,3 +355,13 @@ def test_snapshot_at_the_newest_version_equals_compaction(spark, sf001):
     snap = store.store_snapshot_as_of(spark, sf001, newest)
     assert Counter(map(tuple, snap.collect())) == Counter(map(tuple, store.latest_view(spark, sf001).collect()))
     assert store.store_snapshot_as_of(spark, sf001, 0).count() == 0
+
+
+def test_delta_of_the_first_day_is_the_whole_day(spark, sf0001):
+    from revcell.plans import analytics
+    from revcell.sources.tables import day_range
+
+    first, _ = day_range(spark, sf0001, ("s_hardware", "s_profile", "s_vid"))
+    delta = analytics.daily_index_delta(spark, sf0001, first)
+    whole = index.daily_documents(spark, sf0001, first)
+    assert Counter(map(tuple, delta.collect())) == Counter(map(tuple, whole.select(*delta.columns).collect()))
