@@ -365,3 +365,11 @@ def test_delta_of_the_first_day_is_the_whole_day(spark, sf0001):
     delta = analytics.daily_index_delta(spark, sf0001, first)
     whole = index.daily_documents(spark, sf0001, first)
     assert Counter(map(tuple, delta.collect())) == Counter(map(tuple, whole.select(*delta.columns).collect()))
+
+
+def test_late_row_counts_add_up(spark, sf001):
+    from revcell.plans import reports
+
+    rep = reports.late_row_report(spark, sf001)
+    bad = rep.where(F.col("null_time") + F.col("late") + F.col("future") + F.col("on_time") != F.col("rows"))
+    assert rep.count() > 0 and bad.count() == 0
