@@ -373,3 +373,10 @@ def test_late_row_counts_add_up(spark, sf001):
     rep = reports.late_row_report(spark, sf001)
     bad = rep.where(F.col("null_time") + F.col("late") + F.col("future") + F.col("on_time") != F.col("rows"))
     assert rep.count() > 0 and bad.count() == 0
+
+
+def test_salt_bucket_shares_sum_to_one(spark, sf001):
+    from revcell.plans import reports
+
+    shares = [r.share for r in reports.salt_bucket_balance(spark, sf001).collect()]
+    assert shares and abs(sum(shares) - 1.0) < 1e-9
