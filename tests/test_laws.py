@@ -380,3 +380,10 @@ def test_salt_bucket_shares_sum_to_one(spark, sf001):
 
     shares = [r.share for r in reports.salt_bucket_balance(spark, sf001).collect()]
     assert shares and abs(sum(shares) - 1.0) < 1e-9
+
+
+def test_no_cells_give_no_batches(spark, sf0001):
+    from revcell.plans import wide
+
+    assert wide.assign_cell_batches(spark, sf0001, day="19990101").count() == 0
+    assert publish.index_avro_batches(spark, sf0001, day="19990101").count() == 0
