@@ -1,12 +1,12 @@
 """Connected components of an undirected graph held as DataFrames.
 
-Every node starts labelled with itself.  Each round (1) moves to every node
-the smallest label among itself and its neighbours, and (2) jumps each
-label to its own label's label, which halves chains.  Labels only ever
-decrease and always name a node of the same component, so at the fixed
-point every node carries its component's smallest node id.  The label
-table is checkpointed to the cluster's shared folder every round, so the
-plan stays short and a lost executor only repeats one round.
+Every round replaces the edges by two kinds of stars.  First, each node hands
+its smallest neighbour to its larger neighbours; then each node hands its
+smallest neighbour to its other smaller ones.  Both keep the components and
+shorten all paths at once, so a chain of n links takes about log n rounds.
+The loop ends when a round changes nothing: then every edge leads from a node
+to the smallest node of its component.  Each round's edges are written to the
+shared folder, and the round before is deleted.
 """
 
 from __future__ import annotations
@@ -14,32 +14,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revcell.sources.storage import ensure_checkpoint_dir
+from revcell.sources.storage import Workspace
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _hand_to_larger(edges: DataFrame) -> DataFrame:
+    both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
+    least = both.groupBy("high").agg(F.min("low").alias("least"))
+    return both.where(F.col("low") > F.col("high")).join(least, "high").select(
+        F.col("low").alias("high"), F.least("least", "high").alias("low")).distinct()
+
+
+def _hand_to_smaller(edges: DataFrame) -> DataFrame:
+    least = edges.groupBy("high").agg(F.min("low").alias("least"))
+    others = edges.join(least, "high").where(F.col("low") != F.col("least")).select(
+        F.col("low").alias("high"), F.col("least").alias("low"))
+    return others.unionByName(least.withColumnRenamed("least", "low")).distinct()
+
+
+def _digest(edges: DataFrame):
+    return edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """`nodes` has a column `node`; `edges` has `src`, `dst` (either
     direction is enough).  Returns (node, component) with component = the
     smallest node of the node's component (string order for strings)."""
-    spark = nodes.sparkSession
-    ensure_checkpoint_dir(spark)
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        # (1) smallest label among a node and its neighbours.
-        offered = both.join(labels.withColumnRenamed("node", "dst"), "dst").select(
-            F.col("src").alias("node"), F.col("label").alias("offer"))
-        merged = labels.join(offered.groupBy("node").agg(F.min("offer").alias("offer")), "node", "left").select(
-            "node", F.least("label", F.coalesce("offer", "label")).alias("label"))
-        # (2) pointer jumping: take the label of the label.
-        parent = merged.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = merged.join(parent, "label", "left").select(
-            "node", F.least("label", F.coalesce("grand", "label")).alias("label"))
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            return labels.select("node", F.col("label").alias("component"))
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+    work = Workspace(nodes.sparkSession, "components")
+    stars = work.save(edges.where(F.col("src") != F.col("dst")).select(
+        F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low")).distinct())
+    before, after = None, _digest(stars)
+    while before != after:
+        shorter = work.save(_hand_to_smaller(_hand_to_larger(stars)))
+        work.drop(stars)
+        stars, before, after = shorter, after, _digest(shorter)
+    return nodes.select("node").distinct().join(stars.withColumnRenamed("high", "node"), "node", "left").select(
+        "node", F.coalesce("low", "node").alias("component"))

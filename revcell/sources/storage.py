@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -39,3 +39,27 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_job_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job under the shared folder."""
     return os.path.join(shared_dir(spark), "revcell", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+class Workspace:
+    """Tables one run of a job writes for itself under the shared folder:
+    lineage cuts that survive lost executors and give the planner true sizes."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self.spark = spark
+        self.path = new_job_dir(spark, name)
+        self._made: list[tuple[DataFrame, str]] = []
+
+    def save(self, frame: DataFrame) -> DataFrame:
+        """Write `frame` and return it as read back."""
+        path = f"{self.path}/{len(self._made)}"
+        frame.write.parquet(path)
+        saved = self.spark.read.schema(frame.schema).parquet(path)
+        self._made.append((saved, path))
+        return saved
+
+    def drop(self, saved: DataFrame) -> None:
+        """Delete a table this workspace wrote, once nothing reads it."""
+        made = next(path for frame, path in self._made if frame is saved)
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(made)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
