@@ -16,7 +16,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 21
+BLOCK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C1B  # odd; 3 modulo 8
 _MASK = (1 << 64) - 1
@@ -54,14 +54,14 @@ ALNUM = np.zeros(256, bool)
 ALNUM[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=4)
 def _powers(size: int) -> np.ndarray:
     steps = np.full(size, _BASE, dtype=np.uint64)
     steps[0] = 1
     return np.multiply.accumulate(steps)
 
 
-@lru_cache(maxsize=1)
+@lru_cache(maxsize=4)
 def _inverse_powers(size: int) -> np.ndarray:
     steps = np.full(size, pow(_BASE, -1, _MASK + 1), dtype=np.uint64)
     steps[0] = 1
