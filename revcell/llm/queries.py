@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revcell.llm import near_copies, packing, token_files
+from revcell.llm import (
+    language, near_copies, packing, phrase_index, secrets, surrogates, templates, token_files, vector_search,
+)
 from revcell.sources.storage import new_job_dir
 from revcell.sources.tables import scan_table
 
@@ -33,3 +35,46 @@ def token_file_contents(spark: SparkSession, root: str, tokenizer_dir: str | Non
     token_files.write_token_files(scan_table(spark, root, "documents"), path, _tokenizer(tokenizer_dir))
     return token_files.read_token_files(spark, path).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Words of every document that repeat ten-word windows of a benchmark."""
+    found = phrase_index.contamination(scan_table(spark, root, "documents"), scan_table(spark, root, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def predicted_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's language, learned from three quarters of the labels;
+    the last quarter is held out to measure accuracy."""
+    docs = scan_table(spark, root, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    model = language.learn(docs.where(~held_out))
+    return language.identify(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    vectors = scan_table(spark, root, "embeddings")
+    return vector_search.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def secret_findings(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in every document, with a ledger of its own."""
+    found = secrets.scan(scan_table(spark, root, "documents").select("doc_id", "text"), new_job_dir(spark, "ledger"))
+    count = lambda kind: F.size(F.filter("findings", lambda f: f["rule"] == kind)).cast("long")
+    spans = F.array_join(F.transform("findings", lambda f: F.concat_ws(":", f["rule"], f["start"], f["end"])), ",")
+    return found.select(
+        "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"), count("hex").alias("n_hex"),
+        F.sha2(spans, 256).alias("base_sha256"), spans.alias("spans"))
+
+
+def documents_without_templates(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without lines of recurring templates."""
+    return templates.drop_templates(scan_table(spark, root, "documents"))
+
+
+def documents_with_surrogates(spark: SparkSession, root: str, key: str = "change this key") -> DataFrame:
+    """Every document with surrogates for personal data."""
+    return surrogates.replace_personal_data(scan_table(spark, root, "documents"), key)
