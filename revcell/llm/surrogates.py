@@ -39,6 +39,16 @@ _LOCAL, _DOMAIN = re.compile(r"[\w.%+-]{1,64}$"), re.compile(r"(?:[\w-]{1,63}\.)
 _NAMES = re.compile(rf"\b({'|'.join(_TITLES)})\b\.?((?: [^\W\d_][\w'’-]*)+)")
 
 
+def _check_sum(digits: str) -> int:
+    doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+    return sum(d - 9 * (d > 9) for d in doubled) % 10
+
+
+def _is_card(text: str) -> bool:
+    """Cards start with 2 to 6 and have a check digit; other numbers stay."""
+    return text[0] in "23456" and _check_sum(re.sub(r"\D", "", text)) == 0
+
+
 def entities(text: str | None) -> Iterator[tuple[int, int, str]]:
     """(start, end, kind) of the personal data in a text, in no order."""
     text = text or ""
@@ -49,9 +59,10 @@ def entities(text: str | None) -> Iterator[tuple[int, int, str]]:
             yield local.start(), domain.end(), "email"
         at = text.find("@", domain.end() if domain else at + 1)
     for match in _NUMBERS.finditer(text):
-        numbers = match[0].split(".")
-        if match.lastgroup != "ip" or max(map(int, numbers)) < 256:
-            yield *match.span(), match.lastgroup
+        kind = match.lastgroup
+        if kind == "ip" and max(map(int, match[0].split("."))) > 255 or kind == "card" and not _is_card(match[0]):
+            continue
+        yield *match.span(), kind
     known = {}
     if any(title in text for title in _TITLES):
         for match in _NAMES.finditer(text):
@@ -101,11 +112,6 @@ def same_form(text: str, key: bytes, tweak: str) -> str:
     return "".join(reversed(out))
 
 
-def _check_sum(digits: str) -> int:
-    doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
-    return sum(d - 9 * (d > 9) for d in doubled) % 10
-
-
 def _refill(form: str, digits: str) -> str:
     left = iter(digits)
     return "".join(next(left) if c.isdigit() else c for c in form)
