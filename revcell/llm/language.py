@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from revcell.llm.words import ALNUM, blocks, mix, utf8
+from revcell.llm.words import ALNUM, blocks, mix, small_batches, utf8
 
 UNKNOWN = "und"
 #: Learning reads about so many texts a language, and keeps so many n-grams.
@@ -115,6 +115,7 @@ def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", l
     """Learn the ``LANGUAGES`` most frequent values of ``lang_col`` from about
     ``sample`` texts of each, picked by a hash of the id.  Rows with a null id,
     text or language teach nothing."""
+    small_batches(labelled.sparkSession)
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "id is not null and text is not null and lang is not null")
     sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "lang").limit(LANGUAGES).collect()
@@ -138,6 +139,8 @@ def identify(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame
     replace columns of these names.  A null text, or one without letters, is
     "und" with score 0.  A text that shares no n-gram with any language gets
     the first language with score 0."""
+    small_batches(docs.sparkSession)
+
     @F.arrow_udf("struct<lang_pred string, score double>")
     def predict(texts: pa.Array) -> pa.Array:
         names, scores = model.predict(texts)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revcell.llm.words import Words, blocks, mix, seeds, utf8
+from revcell.llm.words import Words, blocks, mix, seeds, small_batches, utf8
 from revcell.operators.components import connected_components
 from revcell.sources.storage import Workspace
 
@@ -173,6 +173,7 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     unique and not null.  Returns one row per document: (id_col, n_shingles,
     component_id: the group's smallest id, kept: whether that is this one).
     Other columns of ``docs`` are ignored."""
+    small_batches(docs.sparkSession)
     work = Workspace(docs.sparkSession, "near-copies")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     kind = dict(texts.dtypes)["id"]

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from revcell.llm.token_ids import Encoder
+from revcell.llm.words import small_batches
 from revcell.sources.storage import Workspace
 
 CAPACITY = 1024
@@ -168,6 +169,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
     ``capacity``, of which the first may be shorter.  Repeated rows are packed
     each on their own; other columns are ignored.  Returns one row per piece:
     (id_col, piece, start, length, ids_crc32, sequence_id, offset)."""
+    small_batches(docs.sparkSession)
     work = Workspace(docs.sparkSession, "packing")
     kind = dict(docs.dtypes)[id_col]
     pieces = work.save(docs.select(F.col(id_col).alias("id"), text_col).mapInArrow(

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from revcell.llm.words import ALNUM, Words, blocks, utf8
+from revcell.llm.words import ALNUM, blocks, hashes, small_batches, utf8
 from revcell.sources.storage import Workspace
 
 WINDOW = 10
@@ -34,17 +34,17 @@ def _build(batches):
         data, offsets = utf8(batch.column(1))
         for first, last in blocks(offsets, SHARD_BYTES):
             part = offsets[first:last + 1]
-            words = Words(data[part[0]:part[-1]], part - part[0], ALNUM)
-            counts = np.diff(words.bounds)
-            at = np.arange(len(words.hashes)) + np.repeat(np.arange(len(counts)), counts)
+            words, bounds = hashes(data[part[0]:part[-1]], part - part[0], ALNUM)
+            counts = np.diff(bounds)
+            at = np.arange(len(words)) + np.repeat(np.arange(len(counts)), counts)
             # The upper half of a hash tells terms apart and sorts with the position.
-            keys = np.sort((words.hashes >> np.uint64(32) << np.uint64(32)) | at.astype(np.uint64))
+            keys = np.sort((words >> np.uint64(32) << np.uint64(32)) | at.astype(np.uint64))
             terms, starts = np.unique(keys >> np.uint64(32), return_index=True)
             docs = batch.column(0).slice(first, last - first)
             one = pa.array([0, len(docs)], pa.int32())
             yield pa.RecordBatch.from_arrays([
                 pa.ListArray.from_arrays(one, docs),
-                pa.ListArray.from_arrays(one, pa.array((words.bounds[:-1] + np.arange(len(docs))).astype(np.int32))),
+                pa.ListArray.from_arrays(one, pa.array((bounds[:-1] + np.arange(len(docs))).astype(np.int32))),
                 pa.ListArray.from_arrays(one, pa.array(counts.astype(np.int32))),
                 pa.array([terms.astype("<u4").tobytes()]), pa.array([starts.astype("<u4").tobytes()]),
                 pa.array([(keys & np.uint64(0xFFFFFFFF)).astype("<u4").tobytes()]),
@@ -171,6 +171,7 @@ def _search(items: pa.Array, terms: np.ndarray, bounds: np.ndarray, within: int
 def write_phrase_index(docs: DataFrame, path: str, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Index every word of ``docs``: runs of a-z, 0-9 and characters beyond
     ASCII, after lower-casing A-Z.  A null text has no words."""
+    small_batches(docs.sparkSession)
     kind = dict(docs.dtypes)[id_col]
     docs.select(F.col(id_col).alias("id"), text_col).mapInArrow(_build, (
         f"doc_ids array<{kind}>, firsts array<int>, counts array<int>, "
@@ -192,10 +193,9 @@ def find_passages(spark: SparkSession, index_path: str, benchmark: DataFrame, it
     found = []
     for part in range(parts):
         block = known.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).toArrow().combine_chunks()
-        words = Words(*utf8(block["text"]), ALNUM)
+        words, bounds = hashes(*utf8(block["text"]), ALNUM)
         found.append(index.mapInArrow(
-            _search(pa.array(block["item"].to_pylist(), block["item"].type), words.hashes >> np.uint64(32),
-                    words.bounds, within),
+            _search(pa.array(block["item"].to_pylist(), block["item"].type), words >> np.uint64(32), bounds, within),
             f"id {kinds[0]}, item {kinds[1]}, first long, end long"))
     matches = found[0]
     for more in found[1:]:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from revcell.llm.words import small_batches
 from revcell.sources.storage import Workspace
 
 _FEMALE = ("Mrs", "Ms", "Miss", "Frau", "Mme", "Madame", "Sra", "Señora", "г-жа")
@@ -217,6 +218,7 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     and names after a title are replaced.  Ids must be unique; texts that are
     null, empty or without such data stay as they are."""
     secret = hashlib.blake2b(key.encode()).digest()
+    small_batches(docs.sparkSession)
     work = Workspace(docs.sparkSession, "surrogates")
     kind = dict(docs.dtypes)[id_col]
     found = work.save(docs.select(F.col(id_col).alias("id"), text_col).mapInArrow(

@@ -28,7 +28,7 @@ _VARIABLE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 
 def _parts(line: Column) -> Column:
     """The line's words counted, its lead, and thirds of the rest."""
-    words = F.length(line) - F.length(F.translate(line, " ", "")) + 1
+    words = F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1
     return F.struct(line.alias("line"), words.alias("words"),
                     (F.lit(LEAD) + F.floor((words - LEAD) / 3)).cast("int").alias("one"),
                     (F.lit(LEAD) + F.floor((words - LEAD) * 2 / 3)).cast("int").alias("two"))
@@ -53,7 +53,8 @@ def drop_templates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     than half would go stays whole, as do null and empty texts and rows without
     id.  Ids must be unique."""
     work = Workspace(docs.sparkSession, "templates")
-    masked = F.regexp_replace(text_col, _VARIABLE, "<*>")
+    text = F.col(text_col)
+    masked = F.when(text.rlike("[0-9]"), F.regexp_replace(text, _VARIABLE, "<*>")).otherwise(text)
     lines = F.transform(F.transform(F.split(masked, "\n"), _parts), _templates)
     keyed = work.save(docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
         F.col(id_col).alias("id"), lines.alias("lines")))

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from revcell.llm.token_ids import Encoder
+from revcell.llm.words import small_batches
 from revcell.sources.storage import Workspace
 
 SAMPLE = 256
@@ -134,6 +135,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, id_col: s
     """Encode every whole text (null: empty) followed by the end id 2, and
     write the shards to ``path`` in ascending order of document id.  A shard
     has about ``shard_ids`` ids; documents are not split between shards."""
+    small_batches(docs.sparkSession)
     kind = dict(docs.dtypes)[id_col]
     docs.select(F.col(id_col).alias("id"), text_col).repartitionByRange("id").sortWithinPartitions("id").mapInArrow(
         _write(tokenizer_path, shard_ids), _SHARD.format(kind=kind)).write.parquet(path)

@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 BLOCK_BYTES = 1 << 20
 
@@ -68,6 +69,14 @@ def _inverse_powers(size: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
+def small_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Send texts to Python in batches of at most ``rows``, unless the session
+    asks for fewer: the default of 10,000 long texts fills a task's memory."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= rows:
+        spark.conf.set(setting, rows)
+
+
 def utf8(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts together and the n + 1 offsets between them."""
     if isinstance(texts, pa.ChunkedArray):
@@ -91,6 +100,17 @@ def blocks(offsets: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[tuple[int,
         first = last
 
 
+def hashes(data: np.ndarray, offsets: np.ndarray, kind: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words and their bounds by text, block by block."""
+    found, counts = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
+    for first, last in blocks(offsets):
+        part = offsets[first:last + 1]
+        words = Words(data[part[0]:part[-1]], part - part[0], kind)
+        found.append(words.hashes)
+        counts.append(np.diff(words.bounds))
+    return np.concatenate(found), np.cumsum(np.concatenate(counts))
+
+
 class Words:
     """The words of some texts: ``hashes``, byte ranges ``starts`` to
     ``ends``, and ``bounds``: words ``bounds[i]`` to ``bounds[i + 1]`` are
