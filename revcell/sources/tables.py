@@ -16,6 +16,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revcell import specs
 
@@ -28,10 +29,15 @@ CATALOG_PREFIX = "catalog:"
 
 
 def scan_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """All of one table."""
+    """All of one table.  The day is text, also where folders named by day
+    would make Spark read it as a number."""
     if root.startswith(CATALOG_PREFIX):
         return spark.table(f"{root[len(CATALOG_PREFIX):]}.{table}")
-    return spark.read.parquet(table_path(root, table))
+    frame = spark.read.parquet(table_path(root, table))
+    if dict(frame.dtypes).get(specs.DAY, "string") == "string":
+        return frame
+    fields = [T.StructField(f.name, T.StringType()) if f.name == specs.DAY else f for f in frame.schema.fields]
+    return spark.read.schema(T.StructType(fields)).parquet(table_path(root, table))
 
 
 def scan_day(df: DataFrame, day: str, day_col: str = specs.DAY) -> DataFrame:
