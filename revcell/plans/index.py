@@ -58,7 +58,7 @@ def daily_reverse_index(spark: SparkSession, root: str, day: str | None = None,
     label.  `day` defaults to the newest day present.  Returns the written
     documents."""
     day = resolve_day(spark, root, day)
-    return to_index_sink(spark, daily_documents(spark, root, day), sink, f"daily-{day}")
+    return to_index_sink(spark, daily_documents(spark, root, day), sink, str(day))
 
 
 def daily_reverse_index_value_ids(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:
@@ -93,7 +93,9 @@ def range_reverse_index(spark: SparkSession, root: str, first: str | None = None
         first = lo if first is None else first
         last = hi if last is None else last
     docs = range_documents(spark, root, str(first), str(last))
-    return to_index_sink(spark, docs, sink, f"range-{first}-{last}")
+    sink = sink or DocumentTable(spark, new_job_dir(spark, "index"))
+    # The same loads as of daily runs, so no day is stored twice.
+    return sink.write_days(docs).where(F.col(specs.DAY).between(str(first), str(last))).select(docs.columns)
 
 
 def backfill_reverse_index(spark: SparkSession, root: str, sink: DocumentTable | None = None) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from revcell.operators.batches import encode_avro_batches, route_batches
-from revcell.sinks.http import SpoolTransport, post_batches
+from revcell.sinks.http import post_batches, spool_batches
 from revcell.sources.registry import Field
 from revcell.sources.storage import ensure_checkpoint_dir
 
@@ -37,16 +37,14 @@ class _Down:
         return 500
 
 
-def test_spool_headers_and_rotation(spark):
+def test_spooled_requests_and_rotation(spark):
     ensure_checkpoint_dir(spark)
-    folder = tempfile.mkdtemp()
-    sent = post_batches(_routed(spark, 7), "reverse_index", SpoolTransport(folder), backoff_s=0).collect()
+    folder = f"file:{tempfile.mkdtemp()}/outbox"
+    sent = spool_batches(_routed(spark, 7), "reverse_index", folder).collect()
     assert sorted(r.n_records for r in sent) == [1, 2, 2, 2]
     assert sorted(r.endpoint for r in sent) == ["a:1", "a:1", "b:2", "b:2"]
-    heads = [os.path.join(folder, d, f) for d in os.listdir(folder) for f in os.listdir(os.path.join(folder, d))
-             if f.endswith(".headers")]
-    text = open(heads[0], encoding="utf-8").read()
-    assert "content-type: binary/octet-stream" in text and "Topic: reverse_index" in text and "Format: avro" in text
+    headers = spark.read.parquet(folder).first().headers
+    assert headers == {"content-type": "binary/octet-stream", "Topic": "reverse_index", "Format": "avro"}
 
 
 def test_retries_then_succeeds(spark):
