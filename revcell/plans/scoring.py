@@ -1,10 +1,10 @@
 """Scoring pairs of phone numbers for being the same person.
 
 Candidate pairs come from the linking graph: every identifier value shared
-by 2 to `max_keys` numbers pairs each holder with the value's smallest
+by several numbers pairs each holder with the value's smallest
 holder (a star, never all pairs), so a number is paired at most once per
-value it holds.  A pair's features count, per attribute label, the values
-through which it is linked.
+value it holds.  A pair's features count all values it shares, per attribute
+label, and tell how rare these are and how alike the names.
 
 The only identity the tables prove is a number stored under several key
 forms: a 13-digit key, its salted 18-character form and its 11-digit form
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from revcell import specs
 from revcell.plans import index
+from revcell.sources.storage import Workspace
 
 SCORE_LABELS = tuple(a.label for a in specs.DAILY_ATTRIBUTES)
 
@@ -41,33 +42,52 @@ def base_number(key) -> F.Column:
     )
 
 
-def pair_features(docs: DataFrame, max_keys: int = 50) -> DataFrame:
-    """Candidate pairs (left_key < right_key) with one feature column per
-    label: the number of shared values of that label linking the pair."""
+def pair_features(docs: DataFrame) -> DataFrame:
+    """Candidate pairs (left_key < right_key) with, per label, the number of
+    values both hold; `shared`, their total; `rarity`, the sum of 1 / holders
+    over these values; and `name_similarity`, 1 for equal names, 0 for names
+    without a common letter in place or where one has none.
+
+    A pair's common values are looked up from the number with fewer, so a
+    placeholder number's many values are not expanded for each of its pairs."""
     facts = docs.where(F.col("attrivalue") != "").select("phonenum", "attriname", "attrivalue").distinct()
-    groups = facts.groupBy("attriname", "attrivalue").agg(F.count(F.lit(1)).alias("n"), F.min("phonenum").alias("hub"))
-    linking = groups.where((F.col("n") >= 2) & (F.col("n") <= max_keys)).drop("n")
-    star = facts.join(linking, ["attriname", "attrivalue"]).where(F.col("phonenum") != F.col("hub"))
-    pairs = star.select(
-        F.least("phonenum", "hub").alias("left_key"), F.greatest("phonenum", "hub").alias("right_key"), "attriname")
-    counts = pairs.groupBy("left_key", "right_key").pivot("attriname", list(SCORE_LABELS)).count().na.fill(0)
-    shared = F.lit(0)
-    for label in SCORE_LABELS:
-        shared = shared + F.col(label)
-    return counts.withColumn("shared", shared.cast("bigint"))
-
-
-def linked_entity_scoring(spark: SparkSession, root: str, max_keys: int = 50, holdout: float = 0.3,
+    value = ["attriname", "attrivalue"]
+    groups = facts.groupBy(*value).agg(F.count(F.lit(1)).alias("holders"), F.min("phonenum").alias("hub"))
+    held = Workspace(docs.sparkSession, "pairs").save(facts.join(groups.where("holders > 1"), value))
+    pairs = held.where(F.col("phonenum") != F.col("hub")).select(
+        F.col("hub").alias("left_key"), F.col("phonenum").alias("right_key")).distinct()
+    sizes = held.groupBy("phonenum").agg(F.count(F.lit(1)).alias("n"))
+    for side in ("left", "right"):
+        pairs = pairs.join(sizes.select(F.col("phonenum").alias(f"{side}_key"), F.col("n").alias(f"{side}_n")), f"{side}_key")
+    fewer = F.col("left_n") <= F.col("right_n")
+    pairs = pairs.select("left_key", "right_key", F.when(fewer, F.col("left_key")).otherwise(F.col("right_key")).alias("phonenum"),
+                         F.when(fewer, F.col("right_key")).otherwise(F.col("left_key")).alias("other"))
+    common = pairs.join(held.drop("hub"), "phonenum").join(
+        held.select(F.col("phonenum").alias("other"), *value), ["other", *value], "left_semi")
+    counts = common.groupBy("left_key", "right_key").agg(
+        *[F.count(F.when(F.col("attriname") == label, 1)).alias(label) for label in SCORE_LABELS],
+        F.count(F.lit(1)).alias("shared"), F.sum(1 / F.col("holders")).alias("rarity"))
+    names = facts.where("attriname = 'Name'").groupBy("phonenum").agg(F.min("attrivalue").alias("name"))
+    for side in ("left", "right"):
+        counts = counts.join(names.select(F.col("phonenum").alias(f"{side}_key"), F.col("name").alias(f"{side}_name")),
+                             f"{side}_key", "left")
+    longer = F.greatest(F.length("left_name"), F.length("right_name"))
+    alike = 1 - F.levenshtein("left_name", "right_name") / longer
+    return counts.withColumn("name_similarity", F.coalesce(alike, F.lit(0.0))).select(
+        "left_key", "right_key", *SCORE_LABELS, "shared", "rarity", "name_similarity")
+
+
+def linked_entity_scoring(spark: SparkSession, root: str, holdout: float = 0.3,
                           seed: int = 7) -> DataFrame:
     """Every candidate pair with its model score (probability of being one
     person), the label used for training and whether the pair was held
     out."""
     docs = index.all_day_documents(spark, root)
-    feats = pair_features(docs, max_keys)
+    feats = pair_features(docs)
     labelled = feats.withColumn(
         "same_number", (base_number("left_key") == base_number("right_key")).cast("double")
     ).withColumn("held_out", F.pmod(F.xxhash64("left_key", "right_key", F.lit(seed)), F.lit(1000)) < F.lit(int(holdout * 1000)))
-    cols = list(SCORE_LABELS) + ["shared"]
+    cols = [*SCORE_LABELS, "shared", "rarity", "name_similarity"]
     model = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="features"),
         LogisticRegression(featuresCol="features", labelCol="same_number", maxIter=50, regParam=0.01),
