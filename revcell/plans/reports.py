@@ -236,6 +236,11 @@ def latest_registry_fields(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def _json_value(column: str):
+    """A JSON text with the keys of every object in one order."""
+    return F.to_json(F.parse_json(column))
+
+
 def registry_schema_diff(spark: SparkSession, root: str) -> DataFrame:
     """Fields added, removed or retyped between consecutive registered
     versions of each subject (matched by exact name; order changes alone
@@ -253,7 +258,7 @@ def registry_schema_diff(spark: SparkSession, root: str) -> DataFrame:
     change = (
         F.when(F.col("old_type").isNull(), F.lit("added"))
         .when(F.col("new_type").isNull(), F.lit("removed"))
-        .when(F.col("old_type") != F.col("new_type"), F.lit("retyped"))
+        .when(_json_value("old_type") != _json_value("new_type"), F.lit("retyped"))
     )
     out = both.select(
         "subject", F.col("from_version").cast("int"), F.col("to_version").cast("int"), "field",
@@ -311,11 +316,13 @@ def accepted_daily_rows(spark: SparkSession, root: str, table: str) -> DataFrame
 
 def quarantine_bad_daily_keys(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     """Write every rejected daily row to a quarantine table (partitioned by
-    table) and return the written rows; accepted rows flow on unchanged
-    through `accepted_daily_rows`."""
+    table) and return the written rows.  Accepted rows pass on unchanged, to
+    `<dest>-accepted/<table>.parquet`, which the daily jobs can read."""
     from revcell.sources.storage import new_job_dir
 
     dest = dest or new_job_dir(spark, "quarantine")
+    for table in specs.DAILY_TABLES:
+        accepted_daily_rows(spark, root, table).write.mode("overwrite").parquet(f"{dest}-accepted/{table}.parquet")
     rows = quarantine_rows(spark, root)
     rows.write.mode("overwrite").partitionBy("table").parquet(dest)
     back = spark.read.schema("phonenum string, day string, reason string, time bigint, table string").parquet(dest)

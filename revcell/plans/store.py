@@ -35,10 +35,7 @@ def stored_cells(spark: SparkSession, root: str) -> DataFrame:
 day_load_version = wide.day_load_version
 
 
-def newest_version(spark: SparkSession, root: str) -> int:
-    """Highest version in the stored cells (one aggregate value)."""
-    v = stored_cells(spark, root).agg(F.max("version")).first()[0]
-    return int(v) if v is not None else 0
+newest_version = wide.newest_version
 
 
 def _store(spark: SparkSession, root: str, loads_path: str | None, name: str) -> CellStore:
@@ -189,8 +186,6 @@ def cells_without(spark: SparkSession, root: str, numbers=("8610000000000",)) ->
     plain or salted form (exact text), all families and versions."""
     covered = sorted({k for n in numbers for k in (n, n[-specs.SALT_LENGTH:] + "_" + n)})
     cells = stored_cells(spark, root)
-    if len(covered) <= 10_000:
-        return cells.where(~F.col("row_key").isin(covered))
     keys = spark.createDataFrame([(k,) for k in covered], "row_key string")
     return cells.join(keys, "row_key", "left_anti")
 
@@ -214,13 +209,13 @@ def write_cell_store(spark: SparkSession, root: str, day: str | None = None, ver
 
 def upsert_cell_store(spark: SparkSession, root: str, day: str | None = None, version: int | None = None,
                       loads_path: str | None = None) -> DataFrame:
-    """Append one day's cells at `version` to the store, then return the
-    latest view over the existing cells and the load."""
+    """Append one day's cells at `version` to the store, then publish
+    the latest view over the existing cells and the load as a store of its own."""
     day = resolve_day(spark, root, day, specs.DAILY_TABLES)
     version = day_load_version(day) if version is None else int(version)
     store = _store(spark, root, loads_path, "cell-loads")
     store.write_load(day_cells(spark, root, day), version, read_back=False)
-    return store.latest()
+    return _rewrite(spark, store.latest(), None, "latest-cells")
 
 
 def rerun_day_load(spark: SparkSession, root: str, loads_path: str, day: str | None = None,
@@ -262,7 +257,8 @@ def backfill_then_daily_cells(spark: SparkSession, root: str, base_version: int
     """Full rebuild: the existing cells, then the legacy backfill (profile
     and account cells) at base_version (default: newest stored + 1), then
     every day present in the daily tables in ascending order, the i-th day
-    (from 1) at base_version + i.  Returns the latest view."""
+    (from 1) at base_version + i.  Publishes the latest view as a store of its own
+    and returns it."""
     base_version = newest_version(spark, root) + 1 if base_version is None else int(base_version)
     store = _store(spark, root, loads_path, "cell-loads")
     backfill = wide.profile_cells(spark, root).unionByName(wide.account_cells(spark, root))
@@ -276,7 +272,7 @@ def backfill_then_daily_cells(spark: SparkSession, root: str, base_version: int
         versioned = cells.join(F.broadcast(pos), specs.DAY).select(
             "row_key", "family", "qualifier", (F.lit(base_version) + F.col("i")).cast("bigint").alias("version"), "value")
         store.write_load(versioned, read_back=False)
-    return store.latest()
+    return _rewrite(spark, store.latest(), None, "latest-cells")
 
 
 def daily_change_capture(spark: SparkSession, root: str, day: str | None = None) -> DataFrame:

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 import math
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -76,9 +75,15 @@ def day_load_version(day: str) -> int:
     return int((d + dt.timedelta(days=1)).timestamp() * 1000)
 
 
-def now_version() -> int:
-    """Version of a load with no day of its own: the current epoch millisecond."""
-    return int(time.time() * 1000)
+def newest_version(spark: SparkSession, root: str) -> int:
+    """Highest version in the stored cells (one aggregate value)."""
+    return scan_table(spark, root, "cell_store").agg(F.max("version")).first()[0] or 0
+
+
+def version_above_stored(spark: SparkSession, root: str) -> int:
+    """Version of a load with no day of its own: it outranks the stored cells
+    but no later daily load, and a rerun gets it again."""
+    return newest_version(spark, root) + 1
 
 
 def to_cell_store(spark: SparkSession, cells: DataFrame, store: CellStore | None, version: int) -> DataFrame:
@@ -161,15 +166,15 @@ def _legacy_cells(df: DataFrame, columns, family: str) -> DataFrame:
 def backfill_profile_cells(spark: SparkSession, root: str, store: CellStore | None = None,
                            version: int | None = None) -> DataFrame:
     """The legacy profile cells (see `profile_cells`) written to the cell
-    store as one load (default version: now); returns the written cells."""
-    return to_cell_store(spark, profile_cells(spark, root), store, now_version() if version is None else version)
+    store as one load (default version: one above the stored cells); returns the written cells."""
+    return to_cell_store(spark, profile_cells(spark, root), store, version_above_stored(spark, root) if version is None else version)
 
 
 def backfill_account_cells(spark: SparkSession, root: str, store: CellStore | None = None,
                            version: int | None = None) -> DataFrame:
     """The legacy account cells (see `account_cells`) written to the cell
-    store as one load (default version: now); returns the written cells."""
-    return to_cell_store(spark, account_cells(spark, root), store, now_version() if version is None else version)
+    store as one load (default version: one above the stored cells); returns the written cells."""
+    return to_cell_store(spark, account_cells(spark, root), store, version_above_stored(spark, root) if version is None else version)
 
 
 def profile_cells(spark: SparkSession, root: str) -> DataFrame:
