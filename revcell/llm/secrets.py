@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from revcell.llm.rows import whole_rows, with_columns
 from revcell.sources.storage import Workspace
 
 
@@ -90,5 +91,7 @@ def scan(versions: DataFrame, ledger: str, text_col: str = "text", rules: tuple[
     found = work.save(found.distinct().groupBy("blob").agg(F.sort_array(F.collect_list(F.struct(
         "start", order.alias("kind"), "end", F.split_part("rule", F.lit("/"), F.lit(1)).alias("rule")))).alias("findings")))
     none = F.array().cast(found.schema["findings"].dataType)
-    return versions.drop("blob", "findings").withColumn("blob", blob).join(found, "blob", "left").withColumn(
-        "findings", F.coalesce("findings", none))
+    text = F.col("row")[text_col]
+    rows = whole_rows(versions).withColumn("blob", F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256)))
+    return with_columns(rows.join(found, "blob", "left"), versions.columns, {
+        "blob": F.col("blob"), "findings": F.coalesce("findings", none)})

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from revcell.llm.rows import whole_rows, with_columns
 from revcell.llm.words import small_batches
 from revcell.sources.storage import Workspace
 
@@ -37,7 +38,7 @@ _NUMBERS = re.compile(r"""(?<![\w.+])(?:
       | (?:\(\d{3}\)[ ]?|\d{3}[.-])\d{3}[.-]\d{4})(?!\w)
   | (?P<card>\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7})(?![\w-]))""", re.X | re.A)
 _LOCAL, _DOMAIN = re.compile(r"[\w.%+-]{1,64}$"), re.compile(r"(?:[\w-]{1,63}\.)+[^\W\d_]{2,24}")
-_NAMES = re.compile(rf"\b({'|'.join(_TITLES)})\b\.?((?: [^\W\d_][\w'’-]*)+)")
+_NAMES = re.compile(rf"\b({'|'.join(_TITLES)})\b\.?(?=((?: [^\W\d_][\w'’-]*){{1,3}}))")
 
 
 def _check_sum(digits: str) -> int:
@@ -69,9 +70,8 @@ def entities(text: str | None) -> Iterator[tuple[int, int, str]]:
         for match in _NAMES.finditer(text):
             words = [w for w in re.finditer(r"[^ ]+", match[2])]
             upper = next((i for i, w in enumerate(words) if not w[0][0].isupper()), len(words))
-            for i, word in enumerate(words[:min(upper, 3)]):
-                last = i == min(upper, 3) - 1
-                known[word[0]] = "family" if last else f"given-{_TITLES[match[1]]}"
+            for i, word in enumerate(words[:upper]):
+                known[word[0]] = "family" if i == upper - 1 else f"given-{_TITLES[match[1]]}"
     if known:
         for word in re.finditer(r"[^\W\d_][\w'’-]*", text):
             if word[0] in known:
@@ -224,8 +224,8 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
     found = work.save(docs.select(F.col(id_col).alias("id"), text_col).mapInArrow(
         _find, f"id {kind}, kind string, value string"))
     again = checked(found, secret, work).where("again > 0").drop("surrogate")
-    again = work.save(found.join(again, ["kind", "value"]).groupBy(F.col("id").alias("_id")).agg(
-        F.collect_list(F.struct("kind", "value", "again")).alias("_again")))
+    again = work.save(found.join(again, ["kind", "value"]).groupBy("id").agg(
+        F.collect_list(F.struct("kind", "value", "again")).alias("again")))
 
     @F.arrow_udf("struct<text string, replaced int>")
     def rewritten(texts: pa.Array, refused: pa.Array) -> pa.Array:
@@ -234,6 +234,6 @@ def replace_personal_data(docs: DataFrame, key: str, id_col: str = "doc_id", tex
         out, counts = zip(*rows) if rows else ((), ())
         return pa.StructArray.from_arrays([pa.array(out, pa.string()), pa.array(counts, pa.int32())], ["text", "replaced"])
 
-    new = docs.drop("replaced").join(again, F.col(id_col) == F.col("_id"), "left").withColumn(
-        "_new", rewritten(text_col, "_again"))
-    return new.withColumns({text_col: F.col("_new.text"), "replaced": F.col("_new.replaced")}).drop("_id", "_again", "_new")
+    new = whole_rows(docs).join(again, F.col("row")[id_col] == F.col("id"), "left").withColumn(
+        "new", rewritten(F.col("row")[text_col], F.col("again")))
+    return with_columns(new, docs.columns, {text_col: F.col("new.text"), "replaced": F.col("new.replaced")})

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revcell.llm.rows import whole_rows, with_columns
 from revcell.sources.storage import Workspace
 
 #: Documents a template must recur in, and words it must have: lines of one or
@@ -64,9 +65,11 @@ def drop_templates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     hits = keyed.select("id", F.posexplode("lines").alias("line", "keys")).select("id", "line", F.explode("keys").alias("key"))
     dropped = work.save(hits.join(common, "key", "left_semi").groupBy("id").agg(F.collect_set("line").alias("dropped")))
 
-    joined = docs.drop("lines_dropped").join(dropped.withColumnRenamed("id", "_id"), F.col(id_col) == F.col("_id"), "left")
-    rest = F.array_join(F.filter(F.split(text_col, "\n"), lambda line, i: ~F.array_contains("dropped", i)), "\n")
-    joined = joined.withColumn("_rest", F.when(F.col("dropped").isNotNull(), rest))
-    partly = 2 * F.length("_rest") >= F.length(text_col)
-    return joined.withColumn("lines_dropped", F.when(partly, F.size("dropped")).otherwise(0)).withColumn(
-        text_col, F.when(partly, F.col("_rest")).otherwise(F.col(text_col))).drop("_id", "_rest", "dropped")
+    joined = whole_rows(docs).join(dropped, F.col("row")[id_col] == F.col("id"), "left")
+    text = F.col("row")[text_col]
+    rest = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("dropped", i)), "\n")
+    joined = joined.withColumn("rest", F.when(F.col("dropped").isNotNull(), rest))
+    partly = 2 * F.length("rest") >= F.length(text)
+    return with_columns(joined, docs.columns, {
+        text_col: F.when(partly, F.col("rest")).otherwise(text),
+        "lines_dropped": F.when(partly, F.size("dropped")).otherwise(0)})
