@@ -29,7 +29,9 @@ def daily_key_valid(trimmed) -> Column:
     return digits_only(F.replace(_col(trimmed), F.lit("_"), F.lit("")))
 
 
-def _backfill_candidate(t: Column) -> Column:
+def salted_key(t: Column) -> Column:
+    """A trimmed legacy key in salted form; keys of other lengths than those
+    of a number or a salted key stay as they are."""
     n = F.char_length(t)
     return (
         F.when(n == specs.CANONICAL_KEY_LENGTH, F.replace(t, F.lit("-"), F.lit("_")))
@@ -47,7 +49,7 @@ def backfill_key_outcome(raw) -> Column:
     numeric = digits_only(F.replace(t, F.lit("-"), F.lit("")))
     return (
         F.when(~numeric, F.lit("not_numeric"))
-        .when(F.char_length(_backfill_candidate(t)) != specs.CANONICAL_KEY_LENGTH, F.lit("bad_length"))
+        .when(F.char_length(salted_key(t)) != specs.CANONICAL_KEY_LENGTH, F.lit("bad_length"))
         .otherwise(F.lit("ok"))
     )
 
@@ -57,7 +59,7 @@ def backfill_key(raw) -> Column:
     backfill rejects it."""
     t = trim_text(raw)
     numeric = digits_only(F.replace(t, F.lit("-"), F.lit("")))
-    cand = _backfill_candidate(t)
+    cand = salted_key(t)
     return F.when(numeric & (F.char_length(cand) == specs.CANONICAL_KEY_LENGTH), cand)
 
 

@@ -108,15 +108,16 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def coerce_column(raw, avro_type: Any, field: str, typed: bool = False) -> Column:
+def coerce_column(raw, avro_type: Any, field: str, typed: bool = False, trimmed: bool = False) -> Column:
     """Coerce one column (given by name) by an Avro type.  With `typed` the
     result has the type's Spark type (unions of mixed members become text);
     otherwise it is the canonical text stored in a cell.  The conversion is
-    one SQL expression per field."""
+    one SQL expression per field, which names the text several times: where
+    a `select` before it trims the text, say so with `trimmed`."""
     if not isinstance(raw, str):
         raise TypeError("coerce_column takes a column name")
     c = _quoted(raw)
-    s = f"trim(BOTH '{_TRIM_SQL}' FROM CAST({c} AS STRING))"
+    s = c if trimmed else f"trim(BOTH '{_TRIM_SQL}' FROM CAST({c} AS STRING))"
     value, failed = _member(s, avro_type, typed)
     target = (spark_type(avro_type) if typed else T.StringType()).simpleString()
     msg = _sql_string(f"cannot convert field '{field}' of type {type_kind(avro_type)}: '")

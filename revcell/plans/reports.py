@@ -336,7 +336,7 @@ def dedupe_day_rows(spark: SparkSession, root: str, table: str = "s_vid", dest:
 
     dest = dest or new_job_dir(spark, f"dedup-{table}")
     df = scan_table(spark, root, table)
-    df.distinct().write.mode("overwrite").partitionBy(specs.DAY).parquet(dest)
+    df.distinct().hint("rebalance", specs.DAY).write.mode("overwrite").partitionBy(specs.DAY).parquet(dest)
     return spark.read.schema(df.schema).parquet(dest).select(*df.columns)
 
 

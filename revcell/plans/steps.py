@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from revcell import specs
 from revcell.functions.ids import document_id
-from revcell.functions.keys import backfill_key
+from revcell.functions.keys import salted_key
 from revcell.functions.text import trim_text
 from revcell.functions.time import epoch_seconds
 from revcell.operators.cells import to_cells
@@ -69,8 +69,8 @@ def rows_with_numeric_keys(spark: SparkSession, root: str, table: str = "s_vid")
 def canonical_width_keys(spark: SparkSession, root: str) -> DataFrame:
     """Legacy profile rows whose salted key has the canonical width."""
     df = _scan_table(spark, root, "legacy_profile").where(F.col(specs.KEY).isNotNull())
-    keyed = filter_numeric_key(df, specs.KEY, "-").withColumn("canonical_key", backfill_key(specs.KEY))
-    return filter_key_width(keyed.where(F.col("canonical_key").isNotNull()), "canonical_key", specs.CANONICAL_KEY_LENGTH)
+    keyed = filter_numeric_key(df, specs.KEY, "-").withColumn("canonical_key", salted_key(trim_text(specs.KEY)))
+    return filter_key_width(keyed, "canonical_key", specs.CANONICAL_KEY_LENGTH)
 
 
 def distinct_rows(spark: SparkSession, root: str, table: str = "s_vid") -> DataFrame:

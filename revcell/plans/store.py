@@ -55,7 +55,7 @@ _STORE_SCHEMA = "row_key string, qualifier string, version bigint, value string,
 
 def _rewrite(spark: SparkSession, cells: DataFrame, dest: str | None, name: str) -> DataFrame:
     dest = dest or new_job_dir(spark, name)
-    cells.hint("rebalance", "family").write.mode("overwrite").partitionBy("family").parquet(dest)
+    cells.write.mode("overwrite").partitionBy("family").parquet(dest)
     return spark.read.schema(_STORE_SCHEMA).parquet(dest).select(*STORE_COLUMNS)
 
 

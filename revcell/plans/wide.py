@@ -32,13 +32,13 @@ def schema_cells(rows: DataFrame, schema: RecordSchema, family: str, extra=()) -
     """Cells of rows already projected to the schema's fields: the key cell
     (field 0 = trimmed key) and one cell per non-null coerced value.  Rows
     whose trimmed key is not numeric (ignoring '_') give no cells."""
-    key_field = schema.key.name
-    key = trim_text(F.col(f"`{key_field}`"))
-    valid = rows.where(daily_key_valid(key))
-    values = [(key_field, key)] + [
-        (f.name, coerce_column(f.name, f.type, f.name)) for f in schema.fields[1:]
+    key = F.col(f"`{schema.key.name}`")
+    texts = rows.where(daily_key_valid(trim_text(key))).select(
+        *[trim_text(F.col(f"`{f.name}`").cast("string")).alias(f.name) for f in schema.fields], *extra)
+    values = [(schema.key.name, key)] + [
+        (f.name, coerce_column(f.name, f.type, f.name, trimmed=True)) for f in schema.fields[1:]
     ]
-    return to_cells(valid, key, family, values, extra=extra)
+    return to_cells(texts, key, family, values, extra=extra)
 
 
 def day_schema_rows(spark: SparkSession, root: str, table: str, schema: RecordSchema, day: str) -> DataFrame:

@@ -53,13 +53,13 @@ class CellStore:
         in the load.  Returns the rows now stored for those versions (or
         None with `read_back=False`, which skips listing the table)."""
         rows = cells if version is None else with_version(cells.select("row_key", "family", "qualifier", "value").distinct(), version)
+        rows = rows.select(*STORE_COLUMNS)
+        if version is None:
+            # Each task would write a file for every version.  A load of one
+            # version goes out as the exchange of its distinct left it.
+            rows = rows.hint("rebalance", "version", "family")
         (
-            # Rebalance lets adaptive execution split a large (version,
-            # family) and merge small ones, so files are neither tiny nor
-            # written by one overloaded task.
-            rows.select(*STORE_COLUMNS)
-            .hint("rebalance", "version", "family")
-            .write.mode("overwrite")
+            rows.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("version", "family")
             .parquet(self.loads_path)

@@ -8,7 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from revcell.operators.batches import encode_avro_batches, route_batches
+from revcell.plans import analytics, index, publish, steps, store, wide
+from revcell.sinks.external import ExternalStore
 from revcell.sinks.http import post_batches, spool_batches
+from revcell.sinks.loaders import IndexLoaders, first_endpoint
 from revcell.sources.registry import Field
 from revcell.sources.storage import ensure_checkpoint_dir
 
@@ -62,3 +65,88 @@ def test_failing_loader_fails_the_job(spark):
 def test_empty_input_sends_nothing(spark):
     ensure_checkpoint_dir(spark)
     assert post_batches(_routed(spark, 0), "t", _Down(), retries=0, backoff_s=0).count() == 0
+
+
+class _Recorder:
+    """Made-up loader for the test: appends the size of every body to a file per endpoint."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def __call__(self, url, headers, body):
+        with open(os.path.join(self.folder, url.split("/")[-1]), "a") as f:
+            f.write(f"{len(body)}\n")
+        return 200
+
+
+class _CellLog:
+    """Made-up external store for the test: one line per cell."""
+
+    def __init__(self, folder):
+        self.file = open(os.path.join(folder, os.urandom(8).hex()), "w")
+
+    def put(self, row_key, family, cells):
+        for _, version, _ in cells:
+            self.file.write(f"{family} {version}\n")
+
+    def flush(self):
+        self.file.flush()
+
+    def close(self):
+        self.file.close()
+
+
+def _lines(folder):
+    found = []
+    for name in os.listdir(folder):
+        with open(os.path.join(folder, name)) as f:
+            found += f.read().splitlines()
+    return found
+
+
+def test_daily_outputs_go_to_loaders_and_an_external_store(spark, sf0001):
+    posts, puts = tempfile.mkdtemp(), tempfile.mkdtemp()
+    loaders = IndexLoaders(publish.index_schema(spark, sf0001).fields, ["a", "b"], _Recorder(posts), batch_size=20)
+    report = publish.daily_publish(spark, sf0001, index_sink=loaders, wide_sink=ExternalStore(lambda: _CellLog(puts)))
+    records = {r.sink: r.records for r in report.collect()}
+    day = index.resolve_day(spark, sf0001, None)
+    assert records["index"] == index.daily_documents(spark, sf0001, day).count()
+    assert len(_lines(posts)) >= records["index"] / 20 and set(os.listdir(posts)) == {"a", "b"}
+    cells = _lines(puts)
+    assert len(cells) == records["wide"] == wide.daily_cell_set(spark, sf0001, day).count()
+    assert {c.split()[1] for c in cells} == {str(store.day_load_version(day))}
+
+
+def test_backfill_goes_to_loaders_and_an_external_store(spark, sf0001):
+    posts, puts = tempfile.mkdtemp(), tempfile.mkdtemp()
+    loaders = IndexLoaders(publish.index_schema(spark, sf0001).fields, ["a"], _Recorder(posts))
+    report = publish.backfill_publish(spark, sf0001, index_sink=loaders, wide_sink=ExternalStore(lambda: _CellLog(puts)))
+    records = {r.output: r.records for r in report.collect()}
+    assert records["index"] == index.backfill_documents(spark, sf0001).count()
+    assert len(_lines(puts)) == records["profile"] + records["accounts"]
+    batches = publish.backfill_avro_batches(spark, sf0001, batch_size=100)
+    assert batches.groupBy().sum("n_records").first()[0] == records["index"]
+
+
+def test_rotations_start_at_every_endpoint():
+    days = [f"202403{d:02d}" for d in range(1, 31)]
+    assert {first_endpoint(d, ["a", "b", "c"]) for d in days} == {0, 1, 2}
+
+
+def _exchanges(frame):
+    return frame._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def test_loads_shuffle_once_and_history_is_scanned_once_a_table(spark, sf0001):
+    day = index.resolve_day(spark, sf0001, None)
+    cells = wide.daily_cell_set(spark, sf0001, day)
+    assert _exchanges(cells.select("row_key", "family", "qualifier", "value").distinct()) == 1
+    tables = {t: spark.read.parquet(f"{sf0001}/{t}.parquet") for t in ("s_hardware", "s_profile", "s_vid")}
+    plan = analytics.earlier_facts(tables)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 3
+
+
+def test_the_width_filter_drops_keys(spark, sf0001, monkeypatch):
+    kept = steps.canonical_width_keys(spark, sf0001).count()
+    monkeypatch.setattr(steps, "filter_key_width", lambda rows, *_: rows)
+    assert steps.canonical_width_keys(spark, sf0001).count() > kept

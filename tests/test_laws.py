@@ -266,8 +266,8 @@ class _FileWriter:
         assert 0 < len(self.buffer) <= 50
         with open(self.path, "a", encoding="utf-8") as f:
             for rk, fam, cells in self.buffer:
-                for q, v in cells:
-                    f.write(repr((rk, fam, q, v)) + "\n")
+                for q, version, v in cells:
+                    f.write(repr((rk, fam, q, version, v)) + "\n")
         self.buffer = []
 
     def close(self):
@@ -278,17 +278,18 @@ def test_external_writer_writes_every_cell_once(spark, sf0001):
     import ast
     import tempfile
 
+    from revcell.operators.cells import with_version
     from revcell.plans import wide
     from revcell.sinks.external import write_cells_external
 
     folder = tempfile.mkdtemp(prefix="revcell-ext-")
-    cells = wide.daily_cell_set(spark, sf0001)
+    cells = with_version(wide.daily_cell_set(spark, sf0001), 7)
     report = write_cells_external(cells, lambda: _FileWriter(folder), batch_size=50).collect()
     written = []
     for name in os.listdir(folder):
         with open(os.path.join(folder, name), encoding="utf-8") as f:
             written += [ast.literal_eval(line) for line in f]
-    expected = [tuple(r) for r in cells.select("row_key", "family", "qualifier", "value").collect()]
+    expected = [tuple(r) for r in cells.collect()]
     assert Counter(written) == Counter(expected)
     assert sum(r.cells for r in report) == len(expected)
     assert sum(r.records for r in report) == cells.select("row_key", "family").distinct().count()
