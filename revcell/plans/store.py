@@ -17,7 +17,7 @@ from revcell import specs
 from revcell.functions.ids import document_id
 from revcell.functions.keys import salted_form
 from revcell.functions.text import trim_text
-from revcell.operators.cells import CELL_KEY, STORE_COLUMNS, latest_cells
+from revcell.operators.cells import CELL_KEY, STORE_COLUMNS, latest_cells, with_version
 from revcell.plans import wide
 from revcell.plans.index import resolve_day
 from revcell.sinks.cell_table import CellStore
@@ -208,11 +208,18 @@ def write_cell_store(spark: SparkSession, root: str, day: str | None = None, ver
 
 
 def upsert_cell_store(spark: SparkSession, root: str, day: str | None = None, version: int | None = None,
-                      loads_path: str | None = None) -> DataFrame:
+                      loads_path: str | None = None, table: str | None = None) -> DataFrame:
     """Append one day's cells at `version` to the store, then publish
-    the latest view over the existing cells and the load as a store of its own."""
+    the latest view over the existing cells and the load as a store of its own.
+
+    For a large store, keep it with `save_bucketed_store` and name its `table`:
+    only the day's cells are shuffled then.  The new view is the table
+    `<table>_<version>`, bucketed alike, which the next day can start from."""
     day = resolve_day(spark, root, day, specs.DAILY_TABLES)
     version = day_load_version(day) if version is None else int(version)
+    if table is not None:
+        merged = merge_into_bucketed_store(spark, table, with_version(day_cells(spark, root, day), version))
+        return _save_bucketed(merged, f"{table}_{version}", table_buckets(spark, table), "error")
     store = _store(spark, root, loads_path, "cell-loads")
     store.write_load(day_cells(spark, root, day), version, read_back=False)
     return _rewrite(spark, store.latest(), None, "latest-cells")
@@ -295,8 +302,13 @@ def save_bucketed_store(cells: DataFrame, table: str, buckets: int) -> None:
     """Save the latest view of `cells` as a catalog table bucketed (and
     sorted) by the cell key.  Later merges read it without a shuffle: only
     the incoming load is redistributed to the table's buckets."""
-    (latest_cells(cells).write.mode("overwrite").format("parquet")
+    _save_bucketed(latest_cells(cells), table, buckets, "overwrite")
+
+
+def _save_bucketed(cells: DataFrame, table: str, buckets: int, mode: str) -> DataFrame:
+    (cells.write.mode(mode).format("parquet")
      .bucketBy(buckets, *CELL_KEY).sortBy(*CELL_KEY).saveAsTable(table))
+    return cells.sparkSession.table(table)
 
 
 def merge_into_bucketed_store(spark: SparkSession, table: str, load: DataFrame) -> DataFrame:

@@ -21,4 +21,8 @@ def test_bucketed_merge_equals_latest_view(spark, sf001):
     at = next(i for i, ln in enumerate(lines) if "revcell_compacted_store" in ln)
     assert "Exchange" not in lines[at - 1]
     full = store.upsert_cell_store(spark, sf001, day)
-    assert Counter(map(tuple, merged.collect())) == Counter(map(tuple, full.select(*merged.columns).collect()))
+    expected = Counter(map(tuple, full.select(*merged.columns).collect()))
+    assert Counter(map(tuple, merged.collect())) == expected
+    upserted = store.upsert_cell_store(spark, sf001, day, table=table)
+    assert Counter(map(tuple, upserted.select(*merged.columns).collect())) == expected
+    assert store.table_buckets(spark, f"{table}_{store.day_load_version(day)}") == 8
