@@ -29,13 +29,16 @@ def without_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-copies."""
-    return docs.join(near_copies.near_copy_groups(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    return near_copies.drop_near_copies(docs)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat ten words of a benchmark item."""
-    found = phrase_index.contamination(docs, scan_table(spark, sf_dir, "benchmark"))
-    return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    # Documents are known by their text, since some may have no id.
+    key = F.xxhash64("text")
+    found = phrase_index.contamination(
+        docs.select(key.alias("key"), "text"), scan_table(spark, sf_dir, "benchmark"), id_col="key")
+    return docs.join(found.where("contaminated"), key == found["key"], "left_anti")
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,9 +17,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revcell.llm.rows import whole_rows, with_columns
 from revcell.llm.words import Words, blocks, mix, seeds, small_batches, utf8
 from revcell.operators.components import connected_components
 from revcell.sources.storage import Workspace
@@ -162,34 +163,30 @@ def _left_over(cut: DataFrame, components: DataFrame, group_size: int) -> DataFr
     return outside.unionByName(every).select(F.xxhash64("band", "row", "part").alias("group"), "id").distinct()
 
 
-def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                     group_size: int = GROUP_SIZE) -> DataFrame:
-    """Group documents whose five-word sets have a similarity of 0.75 or more,
-    directly or through others.
+def row_key(id_: Column, text: Column) -> Column:
+    """Tells rows apart by id and text.  Keys sort by id, those without one last."""
+    return F.struct(id_.isNull().alias("missing"), id_.alias("id"), F.xxhash64(text).alias("text"))
 
-    Words are lower-cased (A-Z) and parted by ASCII white space.  A document
-    of one to four words has its whole sequence as its only shingle; one with a
-    null, empty or blank text has none and is a group of its own.  Ids must be
-    unique and not null.  Returns one row per document: (id_col, n_shingles,
-    component_id: the group's smallest id, kept: whether that is this one).
-    Other columns of ``docs`` are ignored."""
-    small_batches(docs.sparkSession)
-    work = Workspace(docs.sparkSession, "near-copies")
-    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+
+def grouped(texts: DataFrame, group_size: int = GROUP_SIZE) -> DataFrame:
+    """(id, n_shingles, component: the group's smallest id) for each different
+    id of ``texts`` (id, text).  Rows with the same id must have the same text."""
+    small_batches(texts.sparkSession)
+    work = Workspace(texts.sparkSession, "near-copies")
     kind = dict(texts.dtypes)["id"]
     sketches = work.save(texts.mapInArrow(
         _sketches, f"id {kind}, n_shingles long, sum long, mixed long, bands array<long>"))
     same = ["n_shingles", "sum", "mixed"]
     classes = work.save(sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("class")))
 
-    banded = sketches.join(classes.select(F.col("class").alias("id")), "id", "left_semi").select(
+    banded = sketches.join(classes.select(F.col("class").alias("id")), "id", "left_semi").dropDuplicates(["id"]).select(
         "id", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     members = work.save(banded.join(shared, "band").select(
         "band", "id", F.ceil(F.col("n") / group_size).cast("int").alias("parts")).withColumn(
         "part", F.pmod(F.xxhash64("id"), "parts").cast("int")))
-    sets = work.save(texts.join(members.select("id").distinct(), "id", "left_semi").mapInArrow(
-        _sets, f"id {kind}, shingles binary"))
+    compared = texts.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    sets = work.save(compared.mapInArrow(_sets, f"id {kind}, shingles binary"))
 
     edges = work.save(_compare(_first_blocks(members), sets).distinct())
     nodes = edges.select(F.col("src").alias("node")).union(edges.select("dst"))
@@ -199,8 +196,32 @@ def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         more = work.save(_compare(_left_over(cut, components, group_size), sets).distinct().unionByName(edges))
         components = connected_components(more.select(F.col("src").alias("node")).union(more.select("dst")), more)
 
-    return sketches.drop("bands").join(classes, same, "left").join(
+    return sketches.select("id", *same).distinct().join(classes, same, "left").join(
         components.withColumnRenamed("node", "class"), "class", "left").select(
-        F.col("id").alias(id_col), "n_shingles",
-        F.coalesce("component", "class", "id").alias("component_id")).withColumn(
-        "kept", F.col("component_id") == F.col(id_col))
+        "id", "n_shingles", F.coalesce("component", "class", "id").alias("component"))
+
+
+def near_copy_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                     group_size: int = GROUP_SIZE) -> DataFrame:
+    """Group documents whose five-word sets have a similarity of 0.75 or more,
+    directly or through others.
+
+    Words are lower-cased (A-Z) and parted by ASCII white space.  A document
+    of one to four words has its whole sequence as its only shingle; one with a
+    null, empty or blank text has none and is a group of its own.  Rows of the
+    same id and text are one document; those without id are told apart by their
+    text.  Returns one row per document: (id_col, n_shingles, component_id: the
+    group's smallest id, null if it has none, kept: true for one document of
+    each group, of the smallest id).  Other columns of ``docs`` are ignored."""
+    key = row_key(F.col(id_col), F.col(text_col))
+    return grouped(docs.select(key.alias("id"), F.col(text_col).alias("text")), group_size).select(
+        F.col("id.id").alias(id_col), "n_shingles", F.col("component.id").alias("component_id"),
+        (F.col("id") == F.col("component")).alias("kept"))
+
+
+def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``docs`` with exactly one row of each group of ``near_copy_groups``."""
+    rows = whole_rows(docs).withColumn("id", row_key(F.col("row")[id_col], F.col("row")[text_col]))
+    groups = grouped(rows.select("id", F.col("row")[text_col].alias("text")))
+    kept = rows.join(groups.where("id = component").select("id"), "id", "left_semi").dropDuplicates(["id"])
+    return with_columns(kept, docs.columns, {})

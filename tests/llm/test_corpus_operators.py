@@ -60,6 +60,18 @@ def test_near_copies_against_all_pairs(spark, group_size):
         (i, len(sets[i]), label[i], label[i] == i) for i in range(len(texts))]
 
 
+def test_one_row_stays_of_repeated_rows_and_rows_without_id(spark):
+    a, b, c = (prose(i, 40) for i in (700, 701, 702))
+    given = [(1, a)] * 30 + [(None, a), (None, b), (None, b), (None, c), (2, c + " more"), (3, None), (3, prose(703, 9))]
+    frame = spark.createDataFrame(given, "doc_id long, text string").withColumn("id", F.lit(7))
+    kept = near_copies.drop_near_copies(frame)
+    assert kept.columns == frame.columns
+    assert {*map(tuple, kept.collect())} == {(1, a, 7), (None, b, 7), (2, c + " more", 7), (3, None, 7), (3, prose(703, 9), 7)}
+    assert kept.count() == 5
+    found = near_copies.near_copy_groups(frame)
+    assert found.count() == 7 and found.where("kept").count() == 5
+
+
 def test_ids_equal_those_of_whole_texts():
     parts = [" ", "  ", "\n", "\t", "a", "B", "é", "É", "×", "1", "!", "　", "'s", "'", "日本", "🙂", " the", "<|endoftext|>"]
     draw = random.Random(3)
