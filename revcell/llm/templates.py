@@ -6,8 +6,8 @@ four templates: as it is, and with one of three parts of the rest left open for
 a variable field.  A template that recurs in many documents is boilerplate, and
 its lines are dropped.
 
-A document that is mostly such lines is a copy, not a page with boilerplate.
-It stays whole, for deduplication of documents to decide.
+Near-copies of a document count once, so they do not make their own lines
+common: they stay for deduplication of documents to decide.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revcell.llm.near_copies import grouped, row_key
 from revcell.llm.rows import whole_rows, with_columns
 from revcell.sources.storage import Workspace
 
@@ -49,27 +50,32 @@ def _templates(p: Column) -> Column:
 def drop_templates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    min_docs: int = MIN_DOCS) -> DataFrame:
     """``docs`` without the lines whose template recurs in ``min_docs``
-    documents, and with the column lines_dropped, which replaces one of that
-    name.  Lines end at line feeds; those of one or two words stay.  A document of which more
-    than half would go stays whole, as do null and empty texts and rows without
-    id.  Ids must be unique."""
+    documents that are no near-copies of each other, and with the column
+    lines_dropped, which replaces one of that name.  Lines end at line feeds;
+    those of one or two words stay.  A document of such lines alone is left
+    with an empty text; null texts stay null."""
     work = Workspace(docs.sparkSession, "templates")
     text = F.col(text_col)
     masked = F.when(text.rlike("[0-9]"), F.regexp_replace(text, _VARIABLE, "<*>")).otherwise(text)
     lines = F.transform(F.transform(F.split(masked, "\n"), _parts), _templates)
-    keyed = work.save(docs.where(F.col(id_col).isNotNull() & F.col(text_col).isNotNull()).select(
-        F.col(id_col).alias("id"), lines.alias("lines")))
+    key = row_key(F.col(id_col), text)
+    keyed = work.save(docs.where(text.isNotNull()).select(key.alias("id"), lines.alias("lines")))
     counts = keyed.select(F.explode(F.array_distinct(F.flatten("lines"))).alias("key")).groupBy("key").agg(
         F.count(F.lit(1)).alias("n"))
-    common = work.save(counts.where(F.col("n") >= min_docs).select("key"))
+    # Rows are at least as many as different documents, which only these need.
+    often = work.save(counts.where(F.col("n") >= min_docs).select("key"))
     hits = keyed.select("id", F.posexplode("lines").alias("line", "keys")).select("id", "line", F.explode("keys").alias("key"))
+    hits = work.save(hits.join(often, "key", "left_semi"))
+    texts = docs.select(key.alias("id"), text.alias("text")).join(hits.select("id").distinct(), "id", "left_semi")
+    hits = hits.join(grouped(texts).select("id", F.xxhash64("component").alias("group")), "id")
+    common = work.save(hits.select("key", "group").distinct().groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(
+        F.col("n") >= min_docs).select("key"))
     dropped = work.save(hits.join(common, "key", "left_semi").groupBy("id").agg(F.collect_set("line").alias("dropped")))
 
-    joined = whole_rows(docs).join(dropped, F.col("row")[id_col] == F.col("id"), "left")
+    rows = whole_rows(docs)
     text = F.col("row")[text_col]
+    joined = rows.withColumn("id", row_key(F.col("row")[id_col], text)).join(dropped, "id", "left")
     rest = F.array_join(F.filter(F.split(text, "\n"), lambda line, i: ~F.array_contains("dropped", i)), "\n")
-    joined = joined.withColumn("rest", F.when(F.col("dropped").isNotNull(), rest))
-    partly = 2 * F.length("rest") >= F.length(text)
     return with_columns(joined, docs.columns, {
-        text_col: F.when(partly, F.col("rest")).otherwise(text),
-        "lines_dropped": F.when(partly, F.size("dropped")).otherwise(0)})
+        text_col: F.when(F.col("dropped").isNotNull(), rest).otherwise(text),
+        "lines_dropped": F.when(F.col("dropped").isNotNull(), F.size("dropped")).otherwise(0)})

@@ -203,6 +203,16 @@ def test_audit_finds_each_damaged_record(spark):
     places = [(r.file, r.offset) for r in archive.orderBy("file", "offset").collect()]
     at = lambda i: (F.col("file") == places[i][0]) & (F.col("offset") == places[i][1])
     replica = archive.where(~at(250)).withColumn("record", F.when(at(3), F.lit(b"?")).otherwise(F.col("record")))
+def test_pages_of_boilerplate_lose_it_and_near_copies_stay(spark):
+    line, base = "Read more on the great example site", prose(600, 60).split()
+    texts = [f"{line}\nnew {i}" for i in range(12)] + [f"{line}\n{prose(i, 30)}" for i in range(620, 632)]
+    near = [" ".join([*base[:50 + i % 10], f"changed{i}"]) + "\n" + " ".join(base) for i in range(12)]
+    frame = spark.createDataFrame([*enumerate(texts + near), (None, texts[0])], "doc_id long, text string")
+    found = {r.doc_id: r.text for r in templates.drop_templates(frame).collect()}
+    assert [found[i] for i in range(36)] == [t.split("\n")[1] for t in texts] + near
+    assert found[None] == "new 0"
+
+
     replica = replica.union(spark.createDataFrame([(0, 10**9, bytearray(b"new"))], archive.schema))
     assert rows(fixity.audit(archive, replica), "file", "offset", "state") == sorted(
         [(*places[3], "altered"), (*places[250], "missing"), (0, 10**9, "extra")])
