@@ -6,6 +6,9 @@ four templates: as it is, and with one of three parts of the rest left open for
 a variable field.  A template that recurs in many documents is boilerplate, and
 its lines are dropped.
 
+A long line is a passage rather than a phrase: where it stands in a second
+document unchanged, it goes, and its first occurrence stays.
+
 Near-copies of a document count once, so they do not make their own lines
 common: they stay for deduplication of documents to decide.
 """
@@ -24,53 +27,69 @@ from revcell.sources.storage import Workspace
 MIN_DOCS, MIN_WORDS = 10, 3
 #: Leading words of a line, and words from which on a part may vary.
 LEAD, OPEN_FROM = 2, 8
+#: Words of a line that may stand in one document only.
+LONG = 50
 
 _VARIABLE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 
 
-def _parts(line: Column) -> Column:
+def _parts(line: Column, unmasked: Column) -> Column:
     """The line's words counted, its lead, and thirds of the rest."""
     words = F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1
-    return F.struct(line.alias("line"), words.alias("words"),
+    return F.struct(line.alias("line"), unmasked.alias("unmasked"), words.alias("words"),
                     (F.lit(LEAD) + F.floor((words - LEAD) / 3)).cast("int").alias("one"),
                     (F.lit(LEAD) + F.floor((words - LEAD) * 2 / 3)).cast("int").alias("two"))
 
 
+def _is_long(key: Column) -> Column:
+    return key.bitwiseAND(F.lit(1)) == 1
+
+
 def _templates(p: Column) -> Column:
+    """Keys of a line: even ones of its templates, and an odd one of a long
+    line as it is."""
     first = lambda text, n: F.call_function("substring_index", text, F.lit(" "), n)
     lead = first(p["line"], F.lit(LEAD))
     head, upto = first(p["line"], p["one"]), first(p["line"], p["two"])
     middle, last = first(upto, p["one"] - p["two"]), first(p["line"], p["two"] - p["words"])
-    key = lambda part, *texts: F.xxhash64(p["words"], F.lit(part), *texts)
+    key = lambda part, *texts: F.xxhash64(p["words"], F.lit(part), *texts).bitwiseAND(F.lit(-2))
+    long = F.when(p["words"] >= LONG, F.array(F.xxhash64(p["unmasked"]).bitwiseOR(F.lit(1)))).otherwise(
+        F.array().cast("array<long>"))
     return F.when(p["words"] < MIN_WORDS, F.array().cast("array<long>")).when(
-        p["words"] < OPEN_FROM, F.array(key(0, p["line"]))).otherwise(F.array(
-            key(0, p["line"]), key(1, lead, middle, last), key(2, head, last), key(3, upto)))
+        p["words"] < OPEN_FROM, F.array(key(0, p["line"]))).otherwise(F.concat(F.array(
+            key(0, p["line"]), key(1, lead, middle, last), key(2, head, last), key(3, upto)), long))
 
 
 def drop_templates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    min_docs: int = MIN_DOCS) -> DataFrame:
     """``docs`` without the lines whose template recurs in ``min_docs``
     documents that are no near-copies of each other, and with the column
-    lines_dropped, which replaces one of that name.  Lines end at line feeds;
+    lines_dropped, which replaces one of that name.  A line of ``LONG`` words
+    or more stays only in the first document that has it, and its near-copies.  Lines end at line feeds;
     those of one or two words stay.  A document of such lines alone is left
     with an empty text; null texts stay null."""
     work = Workspace(docs.sparkSession, "templates")
     text = F.col(text_col)
     masked = F.when(text.rlike("[0-9]"), F.regexp_replace(text, _VARIABLE, "<*>")).otherwise(text)
-    lines = F.transform(F.transform(F.split(masked, "\n"), _parts), _templates)
+    lines = F.transform(F.zip_with(F.split(masked, "\n"), F.split(text, "\n"), _parts), _templates)
     key = row_key(F.col(id_col), text)
     keyed = work.save(docs.where(text.isNotNull()).select(key.alias("id"), lines.alias("lines")))
     counts = keyed.select(F.explode(F.array_distinct(F.flatten("lines"))).alias("key")).groupBy("key").agg(
         F.count(F.lit(1)).alias("n"))
     # Rows are at least as many as different documents, which only these need.
-    often = work.save(counts.where(F.col("n") >= min_docs).select("key"))
+    enough = F.col("n") >= F.when(_is_long(F.col("key")), 2).otherwise(min_docs)
+    often = work.save(counts.where(enough).select("key"))
     hits = keyed.select("id", F.posexplode("lines").alias("line", "keys")).select("id", "line", F.explode("keys").alias("key"))
     hits = work.save(hits.join(often, "key", "left_semi"))
     texts = docs.select(key.alias("id"), text.alias("text")).join(hits.select("id").distinct(), "id", "left_semi")
-    hits = hits.join(grouped(texts).select("id", F.xxhash64("component").alias("group")), "id")
-    common = work.save(hits.select("key", "group").distinct().groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(
-        F.col("n") >= min_docs).select("key"))
-    dropped = work.save(hits.join(common, "key", "left_semi").groupBy("id").agg(F.collect_set("line").alias("dropped")))
+    # Of near-copies the one with the smallest id is kept later, so a long line rather stays there.
+    groups = grouped(texts).select("id", F.xxhash64("component").alias("group"), (F.col("id") != F.col("component")).alias("copy"))
+    hits = work.save(hits.join(groups, "id"))
+    place = F.when(_is_long(F.col("key")), F.struct("copy", "id", "group"))
+    common = hits.groupBy("key", "group").agg(F.min(place).alias("first")).groupBy("key").agg(
+        F.count(F.lit(1)).alias("n"), F.min("first")["group"].alias("first"))
+    common = work.save(common.where(enough).select("key", "first"))
+    dropped = work.save(hits.join(common, "key").where(F.col("first").isNull() | (F.col("group") != F.col("first"))).groupBy("id").agg(F.collect_set("line").alias("dropped")))
 
     rows = whole_rows(docs)
     text = F.col("row")[text_col]

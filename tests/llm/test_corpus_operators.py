@@ -223,6 +223,22 @@ def test_warc_files_are_read_by_their_lengths(spark):
     records = fixity.warc_records(pages).orderBy("offset").collect()
     folder = tempfile.mkdtemp()
     with open(f"{folder}/one.warc", "wb") as file:
+def test_long_lines_stay_in_their_first_document(spark):
+    passage = prose(640, 60) + " 2024"
+    texts = [f"{prose(i, 30)}\n{passage}" for i in (641, 642, 643)] + [f"{prose(644, 30)}\n{passage[:-1]}5"]
+    texts.append(texts[0])
+    found = {r.doc_id: r.text for r in templates.drop_templates(docs(spark, texts)).collect()}
+    assert [found[i] for i in range(5)] == [texts[0], prose(642, 30), prose(643, 30), texts[3], texts[0]]
+
+
+def test_audit_finds_each_damaged_record(spark):
+    pages = spark.createDataFrame([(i, f"http://example.org/{i}", prose(i, 400)) for i in range(300)] + [(300, None, None)],
+                                  "page_id long, url string, html string")
+    archive = fixity.warc_records(pages, file_pages=150).cache()
+    assert fixity.audit(archive, archive).isEmpty() and fixity.audit(archive.limit(0), archive.limit(0)).isEmpty()
+    places = [(r.file, r.offset) for r in archive.orderBy("file", "offset").collect()]
+    at = lambda i: (F.col("file") == places[i][0]) & (F.col("offset") == places[i][1])
+    replica = archive.where(~at(250)).withColumn("record", F.when(at(3), F.lit(b"?")).otherwise(F.col("record")))
         file.write(b"".join(r.record for r in records))
     found = fixity.read_warc(spark, folder).orderBy("offset").collect()
     assert [(r.offset, r.record) for r in found] == [(r.offset, r.record) for r in records]
