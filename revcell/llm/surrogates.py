@@ -14,6 +14,7 @@ import hashlib
 import re
 import unicodedata
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,7 +37,7 @@ _NUMBERS = re.compile(r"""(?<![\w.+])(?:
   | (?P<ssn>\d{3}-\d{2}-\d{4})(?![\w-])
   | (?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){1,4}
       | (?:\(\d{3}\)[ ]?|\d{3}[.-])\d{3}[.-]\d{4})(?!\w)
-  | (?P<card>\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7})(?![\w-]))""", re.X | re.A)
+  | (?P<card>\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|\d{4}[ -]\d{6}[ -]\d{4,5})(?![\w-]))""", re.X | re.A)
 _LOCAL, _DOMAIN = re.compile(r"[\w.%+-]{1,64}$"), re.compile(r"(?:[\w-]{1,63}\.)+[^\W\d_]{2,24}")
 _NAMES = re.compile(rf"\b({'|'.join(_TITLES)})\b\.?(?=((?: [^\W\d_][\w'’-]*){{1,3}}))")
 
@@ -100,9 +101,23 @@ def permute(value: int, size: int, key: bytes, tweak: str) -> int:
 _ALPHABETS = ("0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")
 
 
+def _block(c: str) -> str:
+    """The characters around one, as Unicode lays out a script."""
+    return "".join(map(chr, range(ord(c) & ~127, (ord(c) | 127) + 1)))
+
+
+@lru_cache(maxsize=4096)
+def _alphabet(c: str) -> str:
+    """What may stand for a character: letters of its script and case, or
+    digits; others stand for themselves."""
+    if c.isascii() or not c.isalnum():
+        return next((a for a in _ALPHABETS if c in a), c)
+    return "".join(other for other in _block(c) if unicodedata.category(other) == unicodedata.category(c))
+
+
 def same_form(text: str, key: bytes, tweak: str) -> str:
     """Another string with digits for digits and letters for letters."""
-    alphabets = [next((a for a in _ALPHABETS if c in a), c) for c in text]
+    alphabets = [_alphabet(c) for c in text]
     value, size = 0, 1
     for c, alphabet in zip(text, alphabets):
         value, size = value * len(alphabet) + alphabet.index(c), size * len(alphabet)
@@ -131,7 +146,7 @@ def _name(value: str, kind: str, key: bytes, again: int) -> str:
     draw = _number(key, "name", kind, value, again)
     if script not in _SYLLABLES:
         # Letters of the same block, as many as before.
-        block = [c for c in map(chr, range(ord(value[0]) & ~127, (ord(value[0]) | 127) + 1)) if c.isalpha()]
+        block = [c for c in _block(value[0]) if c.isalpha()]
         return "".join(block[_number(key, draw, i) % len(block)] for i in range(len(value)))
     own, syllables = _SYLLABLES[script], []
     for _ in range(max(2, min(5, len(value) // 2)) + again):

@@ -269,6 +269,16 @@ def test_refused_surrogates_are_drawn_again(spark, monkeypatch):
     from revcell.sources.storage import Workspace
 
     found = spark.createDataFrame([("family", v) for v in "abc"], "kind string, value string")
+def test_addresses_in_other_letters_and_cards_in_other_groups():
+    # Made-up address and card numbers.
+    for value in ("иван.петров@почта.рф", "3782 822463 10005", "3782-822463-10005", "3056 930902 5904"):
+        new, count = surrogates.rewrite(f"Write {value} down", b"key", {})
+        assert count == 1 and value not in new
+        assert not {*re.findall(r"\w{5,}", value)} & {*re.findall(r"\w+", new)}
+    first, second = (surrogates.same_form(t, b"key", "") for t in ("Жук", "Жуки"))
+    assert first[0].isupper() and first[1:].islower() and len(second) == 4
+
+
     drawn = surrogates.checked(found, b"", Workspace(spark, "test")).collect()
     assert len({r.surrogate for r in drawn}) == 3 and not {r.surrogate for r in drawn} & {*"abc"}
 
