@@ -19,7 +19,7 @@ from revcell.llm.words import ALNUM, blocks, mix, small_batches, utf8
 
 UNKNOWN = "und"
 #: Learning reads about so many texts a language, and keeps so many n-grams.
-SAMPLE, GRAMS, LANGUAGES = 2000, 1000, 64
+SAMPLE, GRAMS = 2000, 1000
 HASHES = 2
 
 _LOWER = np.where(ALNUM, np.arange(256), 32).astype(np.uint8)
@@ -46,14 +46,20 @@ class Model:
         self.languages = np.array([*grams, UNKNOWN])
         kept = sum(len(g) for g, _ in grams.values())
         self.bits = max(10, int(8 * kept).bit_length())
-        kind = next(k for k in (np.uint8, np.uint16, np.uint32, np.uint64) if np.dtype(k).itemsize * 8 >= len(grams))
-        self.cells = np.zeros(1 << self.bits, kind)
+        kinds = (np.uint8, np.uint16, np.uint32, np.uint64)
+        kind = next((k for k in kinds if np.dtype(k).itemsize * 8 >= len(grams)), np.uint64)
+        self.width = np.dtype(kind).itemsize * 8
+        # One row of masks for every ``width`` languages.
+        self.cells = np.zeros((-(-len(grams) // self.width), 1 << self.bits), kind)
         for i, (own, _) in enumerate(grams.values()):
             for places in self._places(own):
-                np.bitwise_or.at(self.cells, places, kind(1 << i))
-        self.wrong = np.array([np.mean(self.cells >> kind(i) & kind(1)) ** HASHES for i in range(len(grams))])
+                np.bitwise_or.at(self.cells[i // self.width], places, kind(1 << i % self.width))
+        self.wrong = np.array([np.mean(self._has(self.cells[i // self.width], i)) ** HASHES for i in range(len(grams))])
         self.cover = np.array([max(share, 1e-6) for _, share in grams.values()])
 
+    def _has(self, masks: np.ndarray, i: int) -> np.ndarray:
+        return masks >> masks.dtype.type(i % self.width) & masks.dtype.type(1)
+
     def _places(self, grams: np.ndarray):
         hashes = mix(grams.astype(np.uint64) + np.uint64(1))
         for k in range(HASHES):
@@ -62,10 +68,12 @@ class Model:
     def shares(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """For each text and language, the corrected share of its n-grams."""
         grams, bounds = four_grams(data, offsets)
-        masks = np.bitwise_and.reduce([self.cells[p] for p in self._places(grams)])
+        places = [*self._places(grams)]
         out = np.zeros((len(offsets) - 1, len(self.cover)))
         for i in range(len(self.cover)):
-            hits = np.add.reduceat((masks >> masks.dtype.type(i)) & masks.dtype.type(1), bounds[:-1], dtype=np.int64)
+            if i % self.width == 0:
+                masks = np.bitwise_and.reduce([self.cells[i // self.width][p] for p in places])
+            hits = np.add.reduceat(self._has(masks, i), bounds[:-1], dtype=np.int64)
             out[:, i] = (hits / np.diff(bounds) - self.wrong[i]) / (1 - self.wrong[i]) / self.cover[i]
         return np.maximum(out, 0)
 
@@ -112,20 +120,15 @@ def _count(batches):
 
 def learn(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
           sample: int = SAMPLE, grams: int = GRAMS) -> Model:
-    """Learn the ``LANGUAGES`` most frequent values of ``lang_col`` from about
-    ``sample`` texts of each, picked by a hash of the id.  Rows with a null id,
+    """Learn every value of ``lang_col`` from about ``sample`` texts of each,
+    picked by a hash of the id.  Rows with a null id,
     text or language teach nothing."""
     small_batches(labelled.sparkSession)
     rows = labelled.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).where(
         "id is not null and text is not null and lang is not null")
-    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "lang").limit(LANGUAGES).collect()
-    if not sizes:
-        return Model({})
-    picked = F.lit(False)
-    for row in sizes:
-        step = F.pmod(F.xxhash64("id", F.lit("sample")), F.lit(row["n"]))
-        picked = picked | (F.col("lang") == row["lang"]) & (step < sample)
-    counts = rows.where(picked).select("lang", "text").mapInArrow(_count, "lang string, gram long, n long")
+    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
+    picked = rows.join(F.broadcast(sizes), "lang").where(F.pmod(F.xxhash64("id", F.lit("sample")), "n") < sample)
+    counts = picked.select("lang", "text").mapInArrow(_count, "lang string, gram long, n long")
     counts = counts.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     total = F.sum("n").over(Window.partitionBy("lang"))

@@ -154,6 +154,14 @@ def test_languages_of_held_out_texts(spark):
     assert language.identify(docs(spark, ["text"]), language.learn(learned.limit(0))).first().lang_pred == "und"
 
 
+def test_every_language_is_learned(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    texts = [(3 * i + k, " ".join(random.Random(i).choices(letters, k=8)) + " " + "".join(
+        random.Random(i).choices(letters, k=30)), f"l{i}") for i in range(150) for k in range(3)]
+    frame = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    assert language.identify(frame, language.learn(frame)).where("lang_pred != lang").isEmpty()
+
+
 def test_nearest_vectors_against_brute_force(spark):
     random_ = np.random.default_rng(5)
     vectors = (random_.normal(size=(900, 12)) * random_.uniform(0.5, 2, (900, 1))).round(3).tolist()
@@ -195,14 +203,6 @@ def test_recurring_lines_go_and_copies_stay(spark):
         assert (found[i].lines_dropped, found[i].dropped) == (int(i < 12), 4)
 
 
-def test_audit_finds_each_damaged_record(spark):
-    pages = spark.createDataFrame([(i, f"http://example.org/{i}", prose(i, 400)) for i in range(300)] + [(300, None, None)],
-                                  "page_id long, url string, html string")
-    archive = fixity.warc_records(pages, file_pages=150).cache()
-    assert fixity.audit(archive, archive).isEmpty() and fixity.audit(archive.limit(0), archive.limit(0)).isEmpty()
-    places = [(r.file, r.offset) for r in archive.orderBy("file", "offset").collect()]
-    at = lambda i: (F.col("file") == places[i][0]) & (F.col("offset") == places[i][1])
-    replica = archive.where(~at(250)).withColumn("record", F.when(at(3), F.lit(b"?")).otherwise(F.col("record")))
 def test_pages_of_boilerplate_lose_it_and_near_copies_stay(spark):
     line, base = "Read more on the great example site", prose(600, 60).split()
     texts = [f"{line}\nnew {i}" for i in range(12)] + [f"{line}\n{prose(i, 30)}" for i in range(620, 632)]
@@ -213,16 +213,6 @@ def test_pages_of_boilerplate_lose_it_and_near_copies_stay(spark):
     assert found[None] == "new 0"
 
 
-    replica = replica.union(spark.createDataFrame([(0, 10**9, bytearray(b"new"))], archive.schema))
-    assert rows(fixity.audit(archive, replica), "file", "offset", "state") == sorted(
-        [(*places[3], "altered"), (*places[250], "missing"), (0, 10**9, "extra")])
-
-
-def test_warc_files_are_read_by_their_lengths(spark):
-    pages = spark.createDataFrame([(1, "a", "x\r\n\r\nWARC/1.1\r\n"), (2, "b", "é")], "page_id long, url string, html string")
-    records = fixity.warc_records(pages).orderBy("offset").collect()
-    folder = tempfile.mkdtemp()
-    with open(f"{folder}/one.warc", "wb") as file:
 def test_long_lines_stay_in_their_first_document(spark):
     passage = prose(640, 60) + " 2024"
     texts = [f"{prose(i, 30)}\n{passage}" for i in (641, 642, 643)] + [f"{prose(644, 30)}\n{passage[:-1]}5"]
@@ -239,6 +229,16 @@ def test_audit_finds_each_damaged_record(spark):
     places = [(r.file, r.offset) for r in archive.orderBy("file", "offset").collect()]
     at = lambda i: (F.col("file") == places[i][0]) & (F.col("offset") == places[i][1])
     replica = archive.where(~at(250)).withColumn("record", F.when(at(3), F.lit(b"?")).otherwise(F.col("record")))
+    replica = replica.union(spark.createDataFrame([(0, 10**9, bytearray(b"new"))], archive.schema))
+    assert rows(fixity.audit(archive, replica), "file", "offset", "state") == sorted(
+        [(*places[3], "altered"), (*places[250], "missing"), (0, 10**9, "extra")])
+
+
+def test_warc_files_are_read_by_their_lengths(spark):
+    pages = spark.createDataFrame([(1, "a", "x\r\n\r\nWARC/1.1\r\n"), (2, "b", "é")], "page_id long, url string, html string")
+    records = fixity.warc_records(pages).orderBy("offset").collect()
+    folder = tempfile.mkdtemp()
+    with open(f"{folder}/one.warc", "wb") as file:
         file.write(b"".join(r.record for r in records))
     found = fixity.read_warc(spark, folder).orderBy("offset").collect()
     assert [(r.offset, r.record) for r in found] == [(r.offset, r.record) for r in records]
@@ -259,16 +259,6 @@ def test_surrogates_hide_data_and_keep_entities_apart(spark):
     assert re.fullmatch(r"Mrs \w+ (\w+) met Herr \w+ \w+\. \1 left\.", new)
 
 
-def test_permutation_keeps_all_numbers_apart():
-    assert sorted(surrogates.permute(i, 1000, b"k", "t") for i in range(1000)) == [*range(1000)]
-
-
-def test_refused_surrogates_are_drawn_again(spark, monkeypatch):
-    monkeypatch.setattr(surrogates, "_draw", lambda key: F.concat(
-        F.when(F.col("again") == 0, F.lit("b")).otherwise(F.concat("value", F.col("again").cast("string")))))
-    from revcell.sources.storage import Workspace
-
-    found = spark.createDataFrame([("family", v) for v in "abc"], "kind string, value string")
 def test_addresses_in_other_letters_and_cards_in_other_groups():
     # Made-up address and card numbers.
     for value in ("иван.петров@почта.рф", "3782 822463 10005", "3782-822463-10005", "3056 930902 5904"):
@@ -279,6 +269,16 @@ def test_addresses_in_other_letters_and_cards_in_other_groups():
     assert first[0].isupper() and first[1:].islower() and len(second) == 4
 
 
+def test_permutation_keeps_all_numbers_apart():
+    assert sorted(surrogates.permute(i, 1000, b"k", "t") for i in range(1000)) == [*range(1000)]
+
+
+def test_refused_surrogates_are_drawn_again(spark, monkeypatch):
+    monkeypatch.setattr(surrogates, "_draw", lambda key: F.concat(
+        F.when(F.col("again") == 0, F.lit("b")).otherwise(F.concat("value", F.col("again").cast("string")))))
+    from revcell.sources.storage import Workspace
+
+    found = spark.createDataFrame([("family", v) for v in "abc"], "kind string, value string")
     drawn = surrogates.checked(found, b"", Workspace(spark, "test")).collect()
     assert len({r.surrogate for r in drawn}) == 3 and not {r.surrogate for r in drawn} & {*"abc"}
 
