@@ -17,8 +17,12 @@ from revcell.sources.tables import scan_table
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any text in a language, and fill in missing
-    language labels; the labels there are teach the model."""
-    found = language.identify(docs, language.learn(docs)).where(F.col("lang_pred") != language.UNKNOWN)
+    language labels; the labels there are teach the model.  Without any label,
+    all documents with letters stay, unlabelled."""
+    model = language.learn(docs)
+    if not len(model.cover):
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify(docs, model).where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") > 0))
     return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 

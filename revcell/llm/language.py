@@ -21,6 +21,8 @@ UNKNOWN = "und"
 #: Learning reads about so many texts a language, and keeps so many n-grams.
 SAMPLE, GRAMS = 2000, 1000
 HASHES = 2
+#: The n-gram of four spaces.
+_BLANK = 0x20202020
 
 _LOWER = np.where(ALNUM, np.arange(256), 32).astype(np.uint8)
 _LOWER[65:91] = np.arange(97, 123)
@@ -55,6 +57,7 @@ class Model:
             for places in self._places(own):
                 np.bitwise_or.at(self.cells[i // self.width], places, kind(1 << i % self.width))
         self.wrong = np.array([np.mean(self._has(self.cells[i // self.width], i)) ** HASHES for i in range(len(grams))])
+        self.known = np.unique(np.concatenate([np.array([_BLANK], np.uint32), *(own for own, _ in grams.values())]))
         self.cover = np.array([max(share, 1e-6) for _, share in grams.values()])
 
     def _has(self, masks: np.ndarray, i: int) -> np.ndarray:
@@ -75,6 +78,11 @@ class Model:
                 masks = np.bitwise_and.reduce([self.cells[i // self.width][p] for p in places])
             hits = np.add.reduceat(self._has(masks, i), bounds[:-1], dtype=np.int64)
             out[:, i] = (hits / np.diff(bounds) - self.wrong[i]) / (1 - self.wrong[i]) / self.cover[i]
+        # The filter can err: a text needs one n-gram that surely is some language's.
+        sure = (self.known[np.minimum(np.searchsorted(self.known, grams), len(self.known) - 1)] == grams) & (grams != _BLANK)
+        # The last two reach into the next text.
+        sure[bounds[1:] - 1] = sure[bounds[1:] - 2] = False
+        out[~np.logical_or.reduceat(sure, bounds[:-1])] = 0
         return np.maximum(out, 0)
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

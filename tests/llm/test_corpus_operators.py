@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from revcell.llm import (
     fixity, language, near_copies, packing, phrase_index, secrets, surrogates, templates, token_files, vector_search,
 )
@@ -154,6 +155,15 @@ def test_languages_of_held_out_texts(spark):
     assert language.identify(docs(spark, ["text"]), language.learn(learned.limit(0))).first().lang_pred == "und"
 
 
+def test_documents_pass_without_labels_and_foreign_ones_do_not(spark):
+    texts = [(i, prose(i, 20), None) for i in range(5)] + [(5, "12 ?!", None), (6, None, None)]
+    frame = spark.createDataFrame(texts, "doc_id long, text string, lang string")
+    assert rows(corpus_pipeline.known_language(spark, frame, ""), "doc_id") == [(i,) for i in range(5)]
+    labelled = frame.withColumn("lang", F.when(F.col("doc_id") < 3, "aa")).union(
+        spark.createDataFrame([(7, "日本語の文章です", None)], frame.schema))
+    assert rows(corpus_pipeline.known_language(spark, labelled, ""), "doc_id", "lang") == [(i, "aa") for i in range(5)]
+
+
 def test_every_language_is_learned(spark):
     letters = "abcdefghijklmnopqrstuvwxyz"
     texts = [(3 * i + k, " ".join(random.Random(i).choices(letters, k=8)) + " " + "".join(
