@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revcell.llm import (
-    language, near_copies, packing, phrase_index, secrets, surrogates, templates, token_files, vector_search,
+    byte_bpe, fill_in_middle, language, near_copies, packing, phrase_index, secrets, spelling, surrogates, templates,
+    token_files, vector_search,
 )
 from revcell.sources.storage import new_job_dir
 from revcell.sources.tables import scan_table
@@ -78,3 +79,26 @@ def documents_without_templates(spark: SparkSession, root: str) -> DataFrame:
 def documents_with_surrogates(spark: SparkSession, root: str, key: str = "change this key") -> DataFrame:
     """Every document with surrogates for personal data."""
     return surrogates.replace_personal_data(scan_table(spark, root, "documents"), key)
+
+
+def spelling_variants(spark: SparkSession, root: str) -> DataFrame:
+    """Every word of the corpus with its usual spelling."""
+    return spelling.spelling_variants(scan_table(spark, root, "documents"))
+
+
+def rearranged_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document rearranged for filling in the middle, and restored from
+    that, as checksums."""
+    found = fill_in_middle.fill_in_middle(scan_table(spark, root, "documents").select("doc_id", "text"))
+    return found.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored("output", "form"), 256).alias("restored_sha256"))
+
+
+def byte_bpe_round_trip(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's token ids and the text decoded from them, as checksums."""
+    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    bpe = byte_bpe.ByteBpe(byte_bpe.piece_model(byte_bpe.read_vocabulary(path)))
+    encoded = byte_bpe.encode(scan_table(spark, root, "documents").select("doc_id", "text"), bpe)
+    return byte_bpe.decode(encoded, bpe).select(
+        "doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

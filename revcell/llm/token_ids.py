@@ -42,7 +42,7 @@ def _byte_letters() -> dict[int, str]:
     return {b: chr(b if b in plain else next(others)) for b in range(256)}
 
 
-_LETTERS = _byte_letters()
+BYTE_LETTERS = _byte_letters()
 
 
 @lru_cache(maxsize=4)
@@ -108,7 +108,7 @@ class Encoder:
         # One Latin word is one unit for the model, without any further split.
         word = piece[1:] if piece[0] == 32 else piece
         if len(word) < 100 and (word.isalpha() or max(word, default=0) < 0xC9 and word.decode().isalpha()):
-            return [t.id for t in self.model.tokenize(piece.decode("latin-1").translate(_LETTERS))]
+            return [t.id for t in self.model.tokenize(piece.decode("latin-1").translate(BYTE_LETTERS))]
         return self._whole(piece)
 
     def _find(self, keys: np.ndarray, text: bytes, edges: np.ndarray) -> np.ndarray:
