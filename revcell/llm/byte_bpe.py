@@ -16,6 +16,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,6 +59,19 @@ def piece_model(vocabulary: list[bytes]) -> bytes:
     return model.SerializeToString()
 
 
+class _Parts(dict):
+    """The ids of parts seen before; a new one is encoded when asked for."""
+
+    def __init__(self, known: dict[str, bytes], processor: SentencePieceProcessor):
+        super().__init__(known)
+        self.processor = processor
+
+    def __missing__(self, part: str) -> bytes:
+        letters = part.encode().decode("latin-1").translate(BYTE_LETTERS)
+        self[part] = ids = np.array(self.processor.encode(letters), "<u4").tobytes()
+        return ids
+
+
 class ByteBpe:
     """Encodes and decodes with a model of ``piece_model``.  Only the model
     travels to the executors; they need no vocabulary file."""
@@ -83,19 +97,16 @@ class ByteBpe:
         ids = range(self._processor.get_piece_size() - 1)
         return [piece.translate(back).encode("latin-1") for piece in self._processor.id_to_piece([*ids])]
 
-    def _vocabulary(self) -> dict[str, bytes]:
-        """Parts that are pieces themselves, whatever merges lead there."""
+    @cached_property
+    def _parts(self) -> _Parts:
+        # Parts that are pieces themselves keep their rank, whatever merges lead there.
         known = {}
         for i, piece in enumerate(self._pieces):
             try:
                 known[piece.decode()] = i.to_bytes(4, "little")
             except UnicodeDecodeError:
                 pass
-        return known
-
-    @cached_property
-    def _ids(self) -> dict[str, bytes]:
-        return self._vocabulary()
+        return _Parts(known, self._processor)
 
     def _blocks(self, text: str) -> Iterator[list[str]]:
         at = 0
@@ -109,14 +120,9 @@ class ByteBpe:
         """The text's ids, each as four bytes, the lowest first."""
         encoded = []
         for parts in self._blocks(text):
-            new = [*{*parts}.difference(self._ids)]
-            if len(self._ids) + len(new) > _KNOWN:
-                self._ids = self._vocabulary()
-                new = [*{*parts}.difference(self._ids)]
-            mapped = [part.encode().decode("latin-1").translate(BYTE_LETTERS) for part in new]
-            for part, ids in zip(new, self._processor.encode(mapped, num_threads=1)):
-                self._ids[part] = np.array(ids, "<u4").tobytes()
-            encoded.append(b"".join(map(self._ids.__getitem__, parts)))
+            if len(self._parts) > _KNOWN:
+                del self._parts  # it starts again from the vocabulary
+            encoded.append(b"".join(map(self._parts.__getitem__, parts)))
         return b"".join(encoded)
 
     def decode(self, ids: bytes) -> bytes:
@@ -133,11 +139,13 @@ def encode(docs: DataFrame, bpe: ByteBpe, text_col: str = "text") -> DataFrame:
     text has no ids."""
     small_batches(docs.sparkSession)
 
-    @F.arrow_udf("binary")
-    def ids(texts: pa.Array) -> pa.Array:
-        return pa.array([bpe.encode(text.as_py() or "") for text in texts], pa.binary())
+    @F.arrow_udf("struct<ids binary, n_tokens long>")
+    def tokens(texts: pa.Array) -> pa.Array:
+        ids = pa.array([bpe.encode(text.as_py() or "") for text in texts], pa.binary())
+        return pa.StructArray.from_arrays([ids, pc.divide(pc.binary_length(ids), 4).cast(pa.int64())], ["ids", "n_tokens"])
 
-    return docs.withColumn("ids", ids(text_col)).withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
+    found = docs.withColumn("ids", tokens(text_col))
+    return found.withColumns({"n_tokens": F.col("ids.n_tokens"), "ids": F.col("ids.ids")})
 
 
 def decode(encoded: DataFrame, bpe: ByteBpe, ids_col: str = "ids") -> DataFrame:
