@@ -16,7 +16,7 @@ from revcell.functions.time import epoch_seconds
 from revcell.operators.documents import BACKFILL_KEYS, DAILY_KEYS, index_documents, index_facts
 from revcell.sinks.index_table import DocumentTable
 from revcell.sources.storage import new_job_dir
-from revcell.sources.tables import day_range, latest_day, scan_day, scan_days, scan_table
+from revcell.sources.tables import calendar_days, day_range, latest_day, scan_day, scan_days, scan_table
 
 
 def _daily_tables(spark: SparkSession, root: str, attrs, day_filter) -> dict[str, DataFrame]:
@@ -95,7 +95,7 @@ def range_reverse_index(spark: SparkSession, root: str, first: str | None = None
     docs = range_documents(spark, root, str(first), str(last))
     sink = sink or DocumentTable(spark, new_job_dir(spark, "index"))
     # The same loads as of daily runs, so no day is stored twice.
-    return sink.write_days(docs).where(F.col(specs.DAY).between(str(first), str(last))).select(docs.columns)
+    return sink.write_days(docs, calendar_days(first, last) if first else []).select(docs.columns)
 
 
 def backfill_reverse_index(spark: SparkSession, root: str, sink: DocumentTable | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ from revcell.plans import wide
 from revcell.plans.index import resolve_day
 from revcell.sinks.cell_table import CellStore
 from revcell.sources.storage import new_job_dir
-from revcell.sources.tables import day_range, days_present, scan_table
+from revcell.sources.tables import calendar_days, day_range, days_present, scan_table
 
 STORE_TABLE = "cell_store"
 DAY_MS = 86_400_000
@@ -255,7 +255,7 @@ def catch_up_missed_days(spark: SparkSession, root: str, first: str | None = Non
     offset = F.datediff(F.to_date(specs.DAY, "yyyyMMdd"), F.to_date(F.lit(first), "yyyyMMdd"))
     store.write_load(cells.select("row_key", "family", "qualifier",
                                   (F.lit(base_version) + offset).cast("bigint").alias("version"), "value"),
-                     read_back=False)
+                     read_back=False, versions=range(base_version, base_version + len(calendar_days(first, last))))
     return store.latest()
 
 

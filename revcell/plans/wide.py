@@ -86,11 +86,12 @@ def version_above_stored(spark: SparkSession, root: str) -> int:
     return newest_version(spark, root) + 1
 
 
-def to_cell_store(spark: SparkSession, cells: DataFrame, store: CellStore | None, version: int) -> DataFrame:
+def to_cell_store(spark: SparkSession, cells: DataFrame, store: CellStore | None, version: int,
+                  family: str | None = None) -> DataFrame:
     """Write distinct cells as one load of the cell store (default: a new
     load folder under the shared folder) and return the written cells."""
     store = store or CellStore(spark, new_job_dir(spark, "cell-loads"))
-    return store.write_load(cells, version).select("row_key", "family", "qualifier", "value")
+    return store.write_load(cells, version, family=family).select("row_key", "family", "qualifier", "value")
 
 
 def daily_wide_column(spark: SparkSession, root: str, day: str | None = None, store: CellStore | None = None,
@@ -167,14 +168,16 @@ def backfill_profile_cells(spark: SparkSession, root: str, store: CellStore | No
                            version: int | None = None) -> DataFrame:
     """The legacy profile cells (see `profile_cells`) written to the cell
     store as one load (default version: one above the stored cells); returns the written cells."""
-    return to_cell_store(spark, profile_cells(spark, root), store, version_above_stored(spark, root) if version is None else version)
+    version = version_above_stored(spark, root) if version is None else version
+    return to_cell_store(spark, profile_cells(spark, root), store, version, specs.PROFILE_FAMILY)
 
 
 def backfill_account_cells(spark: SparkSession, root: str, store: CellStore | None = None,
                            version: int | None = None) -> DataFrame:
     """The legacy account cells (see `account_cells`) written to the cell
     store as one load (default version: one above the stored cells); returns the written cells."""
-    return to_cell_store(spark, account_cells(spark, root), store, version_above_stored(spark, root) if version is None else version)
+    version = version_above_stored(spark, root) if version is None else version
+    return to_cell_store(spark, account_cells(spark, root), store, version, specs.ACCOUNT_FAMILY)
 
 
 def profile_cells(spark: SparkSession, root: str) -> DataFrame:

@@ -2,44 +2,34 @@
 
 Stored cells are (row_key, family, qualifier, version, value).  A store is
 zero or more read-only base tables (for example an existing snapshot) plus
-one load folder that new loads append to, partitioned by `version` and
-`family`.  Writing a load replaces exactly that version's partitions
-(dynamic partition overwrite), so a load that stopped part way is repaired
-by running it again at the same version, and no cell ever holds two copies
-of one version.
+a table of loads, one per version and family.  Writing a version again replaces
+it as a whole, so a load that stopped part way or held wrong rows is repaired
+by running it again, and no cell ever holds two copies of one version.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revcell.operators.cells import STORE_COLUMNS, latest_cells, with_version
+from revcell.sinks.loads import LoadTable
 
 
 class CellStore:
     def __init__(self, spark: SparkSession, loads_path: str, bases: Sequence[DataFrame] = ()):
         self.spark = spark
-        self.loads_path = loads_path
+        self.loads = LoadTable(spark, loads_path)
         self.bases = list(bases)
 
-    def _loads(self) -> DataFrame | None:
-        try:
-            df = self.spark.read.parquet(self.loads_path)
-        except Exception as e:  # no load written yet
-            if "PATH_NOT_FOUND" in str(e) or "UNABLE_TO_INFER_SCHEMA" in str(e):
-                return None
-            raise
-        return df.select("row_key", "family", "qualifier", F.col("version").cast("bigint").alias("version"), "value")
-
     def cells(self) -> DataFrame:
         """Every stored version of every cell."""
         frames = [b.select(*STORE_COLUMNS) for b in self.bases]
-        loads = self._loads()
+        loads = self.loads.read()
         if loads is not None:
-            frames.append(loads)
+            frames.append(loads.select(*STORE_COLUMNS))
         if not frames:
             raise ValueError("empty store")
         out = frames[0]
@@ -47,32 +37,27 @@ class CellStore:
             out = out.unionByName(f)
         return out
 
-    def write_load(self, cells: DataFrame, version=None, read_back: bool = True) -> DataFrame | None:
-        """Write one load: distinct cells at `version` (or the cells' own
-        `version` column when None).  Rewrites only the versions present
-        in the load.  Returns the rows now stored for those versions (or
-        None with `read_back=False`, which skips listing the table)."""
-        rows = cells if version is None else with_version(cells.select("row_key", "family", "qualifier", "value").distinct(), version)
-        rows = rows.select(*STORE_COLUMNS)
-        if version is None:
+    def write_load(self, cells: DataFrame, version=None, read_back: bool = True, family: str | None = None,
+                   versions: Container[int] = ()) -> DataFrame | None:
+        """Write distinct cells at `version`, in place of all that it held, or
+        of one `family` where several jobs share a version.  Without a version
+        the cells' own `version` column counts; `versions` then lists all
+        versions to replace, so that those without cells are emptied.  Returns
+        the cells now stored there (or None with `read_back=False`)."""
+        if version is not None:
+            rows = with_version(cells.select("row_key", "family", "qualifier", "value").distinct(), version)
+            versions = [int(version)]
+        else:
             # Each task would write a file for every version.  A load of one
             # version goes out as the exchange of its distinct left it.
-            rows = rows.hint("rebalance", "version", "family")
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("version", "family")
-            .parquet(self.loads_path)
-        )
-        if not read_back:
-            return None
-        written = self._loads()
-        if written is None:  # an empty load wrote no files
-            return self.spark.createDataFrame([], "row_key string, family string, qualifier string, "
-                                                  "version bigint, value string")
-        if version is not None:
-            written = written.where(F.col("version") == F.lit(int(version)))
-        return written
+            rows = cells.select(*STORE_COLUMNS).hint("rebalance", "version", "family")
+
+        def replaced(load: str) -> bool:
+            at, of = load.split("-", 1)
+            return int(at) in versions and family in (None, of)
+
+        self.loads.replace(rows.withColumn("load", F.concat_ws("-", "version", "family")), replaced)
+        return self.loads.read(replaced).select(*STORE_COLUMNS) if read_back else None
 
     def latest(self) -> DataFrame:
         return latest_cells(self.cells())

@@ -41,6 +41,41 @@ def new_job_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_dir(spark), "revcell", f"{name}-{uuid.uuid4().hex[:12]}")
 
 
+def _located(spark: SparkSession, path: str):
+    located = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names in a folder on any storage Spark reaches; none if it is missing."""
+    files, located = _located(spark, folder)
+    return [entry.getPath().getName() for entry in files.listStatus(located)] if files.exists(located) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    files, located = _located(spark, path)
+    stream = files.open(located)
+    try:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small file so that it appears complete; false if there is one
+    of that name already."""
+    files, target = _located(spark, path)
+    folder, name = path.rsplit("/", 1)
+    _, draft = _located(spark, f"{folder}/.{name}-{uuid.uuid4().hex[:12]}")
+    stream = files.create(draft, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if not files.exists(target) and files.rename(draft, target):
+        return True
+    files.delete(draft, False)
+    return False
+
+
 class Workspace:
     """Tables one run of a job writes for itself under the shared folder:
     lineage cuts that survive lost executors and give the planner true sizes."""
@@ -61,5 +96,5 @@ class Workspace:
     def drop(self, saved: DataFrame) -> None:
         """Delete a table this workspace wrote, once nothing reads it."""
         made = next(path for frame, path in self._made if frame is saved)
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(made)
-        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+        files, located = _located(self.spark, made)
+        files.delete(located, True)

@@ -10,6 +10,7 @@ filter on a Hive-partitioned table prunes to that partition.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import re
 from collections.abc import Iterable
@@ -53,6 +54,12 @@ def scan_days(df: DataFrame, first: str, last: str, day_col: str = specs.DAY) ->
     return df.where(F.col(day_col).between(F.lit(str(first)), F.lit(str(last))))
 
 
+def calendar_days(first: str, last: str) -> list[str]:
+    """Every day first..last inclusive, present in a table or not."""
+    start, end = (dt.datetime.strptime(str(d), "%Y%m%d") for d in (first, last))
+    return [f"{start + dt.timedelta(days=i):%Y%m%d}" for i in range((end - start).days + 1)]
+
+
 def days_present(spark: SparkSession, root: str, tables: Iterable[str]) -> DataFrame:
     """Days present in any of the tables, as a DataFrame of one `day` column."""
     frames = [scan_table(spark, root, t).select(specs.DAY) for t in tables]
