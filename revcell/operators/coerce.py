@@ -15,7 +15,8 @@ parsed as its field's type:
 * record, map, enum, array, fixed: null for '' or 'null', else a failure.
 
 The whole conversion is one Spark expression per field, chosen while the
-plan is built; failures surface through `raise_error`.
+plan is built; failures surface through `raise_error`, unless they are to be
+set aside.
 """
 
 from __future__ import annotations
@@ -108,24 +109,33 @@ def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def coerce_column(raw, avro_type: Any, field: str, typed: bool = False, trimmed: bool = False) -> Column:
+def coerce_column(raw, avro_type: Any, field: str, typed: bool = False, trimmed: bool = False,
+                  on_error: str = "fail") -> Column:
     """Coerce one column (given by name) by an Avro type.  With `typed` the
     result has the type's Spark type (unions of mixed members become text);
     otherwise it is the canonical text stored in a cell.  The conversion is
     one SQL expression per field, which names the text several times: where
-    a `select` before it trims the text, say so with `trimmed`."""
+    a `select` before it trims the text, say so with `trimmed`.
+
+    A value that does not convert fails the job, or gives null with `on_error`
+    "null".  With "divert" the result is a struct of the `value` and the
+    `rejected` text: exactly one is set where the value converts to something
+    or fails, so both together account for the whole input."""
     if not isinstance(raw, str):
         raise TypeError("coerce_column takes a column name")
+    if on_error not in ("fail", "null", "divert"):
+        raise ValueError(f"unknown on_error {on_error!r}")
     c = _quoted(raw)
     s = c if trimmed else f"trim(BOTH '{_TRIM_SQL}' FROM CAST({c} AS STRING))"
     value, failed = _member(s, avro_type, typed)
     target = (spark_type(avro_type) if typed else T.StringType()).simpleString()
+    null = f"CAST(NULL AS {target})"
     msg = _sql_string(f"cannot convert field '{field}' of type {type_kind(avro_type)}: '")
-    return F.expr(
-        f"CASE WHEN {c} IS NULL THEN CAST(NULL AS {target}) "
-        f"WHEN {failed} THEN CAST(raise_error(concat({msg}, {s}, '\\'')) AS {target}) "
-        f"ELSE CAST({value} AS {target}) END"
-    )
+    bad = f"CAST(raise_error(concat({msg}, {s}, '\\'')) AS {target})" if on_error == "fail" else null
+    good = f"CASE WHEN {c} IS NULL THEN {null} WHEN {failed} THEN {bad} ELSE CAST({value} AS {target}) END"
+    if on_error != "divert":
+        return F.expr(good)
+    return F.expr(f"named_struct('value', {good}, 'rejected', CASE WHEN {c} IS NOT NULL AND {failed} THEN {s} END)")
 
 
 def conversion_fails(raw: str, avro_type: Any) -> Column:

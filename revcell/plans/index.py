@@ -12,8 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revcell import specs
+from revcell.functions.ids import document_id
+from revcell.functions.keys import salted_form
 from revcell.functions.time import epoch_seconds
-from revcell.operators.documents import BACKFILL_KEYS, DAILY_KEYS, index_documents, index_facts
+from revcell.operators.documents import BACKFILL_KEYS, DAILY_KEYS, DOCUMENT_COLUMNS, index_documents, index_facts
 from revcell.sinks.index_table import DocumentTable
 from revcell.sources.storage import new_job_dir
 from revcell.sources.tables import calendar_days, day_range, latest_day, scan_day, scan_days, scan_table
@@ -114,3 +116,33 @@ def backfill_documents(spark: SparkSession, root: str) -> DataFrame:
     tables = {t: scan_table(spark, root, t) for t in specs.LEGACY_TABLES}
     facts = index_facts(tables, specs.BACKFILL_ATTRIBUTES, BACKFILL_KEYS, time_col=specs.LEGACY_TIME)
     return index_documents(facts, BACKFILL_KEYS, date=epoch_seconds(specs.LEGACY_TIME))
+
+
+#: Times above this are milliseconds.
+LARGEST_SECONDS = 100_000_000_000
+
+
+def full_reverse_index(spark: SparkSession, root: str, sink: DocumentTable | None = None) -> DataFrame:
+    """The complete index: the facts of legacy history and of every day, each
+    once, written to the index sink; returns the written documents.
+
+    Plain daily keys are salted, so a number has one key whatever its source.  A
+    fact's date is its latest observation in seconds, 0 if it never had one, and
+    its id hashes the value, so no fact overwrites another.  The one shuffle
+    aggregates facts by key, label and value."""
+    # Repeats don't change a fact, so nothing is deduplicated before the aggregate.
+    every = lambda rows: rows
+    legacy = index_documents(
+        index_facts({t: scan_table(spark, root, t) for t in specs.LEGACY_TABLES}, specs.BACKFILL_ATTRIBUTES,
+                    BACKFILL_KEYS, time_col=specs.LEGACY_TIME, dedupe=every),
+        BACKFILL_KEYS, date=epoch_seconds(specs.LEGACY_TIME))
+    daily = index_documents(
+        index_facts({t: scan_table(spark, root, t) for t in specs.INDEX_TABLES}, specs.DAILY_ATTRIBUTES, DAILY_KEYS, dedupe=every),
+        DAILY_KEYS)
+    plain = (F.char_length("phonenum") == specs.RAW_KEY_LENGTH) & F.col("phonenum").startswith(specs.KEY_PREFIX)
+    daily = daily.withColumn("phonenum", F.when(plain, salted_form("phonenum")).otherwise(F.col("phonenum")))
+    seconds = F.when(F.col("date") > LARGEST_SECONDS, F.floor(F.col("date") / 1000)).otherwise(F.col("date"))
+    facts = legacy.unionByName(daily).groupBy("phonenum", "attriname", "attrivalue").agg(
+        F.coalesce(F.max(F.when(F.col("date") != 0, seconds)), F.lit(0)).cast("bigint").alias("date"))
+    documents = facts.withColumn("id", document_id("phonenum", "attriname", "attrivalue"))
+    return to_index_sink(spark, documents.select(*DOCUMENT_COLUMNS), sink, "full")

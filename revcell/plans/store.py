@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from revcell import specs
 from revcell.functions.ids import document_id
-from revcell.functions.keys import salted_form
+from revcell.functions.keys import CLEAN13, salted_form
 from revcell.functions.text import trim_text
 from revcell.operators.cells import CELL_KEY, STORE_COLUMNS, latest_cells, with_version
 from revcell.plans import wide
@@ -190,6 +190,21 @@ def cells_without(spark: SparkSession, root: str, numbers=("8610000000000",)) ->
     return cells.join(keys, "row_key", "left_anti")
 
 
+def merge_store_key_forms(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Rewrite the store at `dest` (default: a new folder under the shared
+    folder) with plain 13-digit row keys salted, so a number's cells are one row,
+    and return it.  Cells that hold their own row key follow it.  All versions
+    stay; where both forms bring one version of a cell, the greatest value
+    does.  Running it on its own result changes nothing."""
+    plain = F.col("row_key").rlike(CLEAN13)
+    own = plain & (F.col("qualifier") == specs.KEY) & (F.col("value") == F.col("row_key"))
+    cells = stored_cells(spark, root).select(
+        F.when(plain, salted_form("row_key")).otherwise(F.col("row_key")).alias("row_key"), "family", "qualifier", "version",
+        F.when(own, salted_form("row_key")).otherwise(F.col("value")).alias("value"))
+    merged = cells.groupBy(*CELL_KEY, "version").agg(F.max("value").alias("value"))
+    return _rewrite(spark, merged, dest, "merged-store")
+
+
 # --- loads ------------------------------------------------------------------
 
 def day_cells(spark: SparkSession, root: str, day: str) -> DataFrame:
@@ -208,21 +223,39 @@ def write_cell_store(spark: SparkSession, root: str, day: str | None = None, ver
 
 
 def upsert_cell_store(spark: SparkSession, root: str, day: str | None = None, version: int | None = None,
-                      loads_path: str | None = None, table: str | None = None) -> DataFrame:
+                      loads_path: str | None = None, table: str | None = None, buckets: int = 200) -> DataFrame:
     """Append one day's cells at `version` to the store, then publish
     the latest view over the existing cells and the load as a store of its own.
 
-    For a large store, keep it with `save_bucketed_store` and name its `table`:
-    only the day's cells are shuffled then.  The new view is the table
-    `<table>_<version>`, bucketed alike, which the next day can start from."""
+    A daily run names the same `table` each time.  Its views are catalog tables
+    `<table>_<version>`, bucketed by cell: the first is built from all stored
+    cells, each later one from the newest view below its version, and only the
+    day's cells are shuffled.  A repeated day starts from the same view again and
+    adds a table `<table>_<version>_<run>`.  Views stay until their owner drops them."""
     day = resolve_day(spark, root, day, specs.DAILY_TABLES)
     version = day_load_version(day) if version is None else int(version)
-    if table is not None:
-        merged = merge_into_bucketed_store(spark, table, with_version(day_cells(spark, root, day), version))
-        return _save_bucketed(merged, f"{table}_{version}", table_buckets(spark, table), "error")
     store = _store(spark, root, loads_path, "cell-loads")
-    store.write_load(day_cells(spark, root, day), version, read_back=False)
-    return _rewrite(spark, store.latest(), None, "latest-cells")
+    if table is None:
+        store.write_load(day_cells(spark, root, day), version, read_back=False)
+        return _rewrite(spark, store.latest(), None, "latest-cells")
+    views = _bucketed_views(spark, table)
+    before = [view for view in views if view[0] < version]
+    load = store.write_load(day_cells(spark, root, day), version)
+    merged = merge_into_bucketed_store(spark, views[max(before)], load) if before else store.latest()
+    run = sum(at == version for at, _ in views)
+    name = f"{table}_{version}" + (f"_{run}" if run else "")
+    return _save_bucketed(merged, name, table_buckets(spark, views[max(before)]) if before else buckets, "error")
+
+
+def _bucketed_views(spark: SparkSession, table: str) -> dict[tuple[int, int], str]:
+    """The views of a bucketed store by version and run."""
+    database, _, name = table.rpartition(".")
+    found = {}
+    for one in spark.catalog.listTables(database or None, f"{name}_*"):
+        parts = one.name.removeprefix(f"{name.lower()}_").split("_")
+        if len(parts) < 3 and all(part.isdigit() for part in parts):
+            found[int(parts[0]), int(parts[1]) if parts[1:] else 0] = f"{database}.{one.name}".lstrip(".")
+    return found
 
 
 def rerun_day_load(spark: SparkSession, root: str, loads_path: str, day: str | None = None,

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,22 +25,44 @@ from revcell.operators.coerce import coerce_column
 from revcell.operators.relational import project_by_fields, union_sources
 from revcell.plans.index import resolve_day
 from revcell.sinks.cell_table import CellStore
-from revcell.sources.registry import RecordSchema, latest_schemas
-from revcell.sources.storage import ensure_checkpoint_dir, new_job_dir
+from revcell.sinks.loads import LoadTable
+from revcell.sources.registry import RecordSchema, latest_schemas, schemas_of
+from revcell.sources.storage import Workspace, ensure_checkpoint_dir, new_job_dir
 from revcell.sources.tables import scan_day, scan_days, scan_table
 
 
+def _valid_texts(rows: DataFrame, schema: RecordSchema, extra=()) -> DataFrame:
+    """The schema's fields as trimmed text, of rows whose trimmed key is
+    numeric (ignoring '_')."""
+    key = trim_text(F.col(f"`{schema.key.name}`"))
+    return rows.where(daily_key_valid(key)).select(
+        *[trim_text(F.col(f"`{f.name}`").cast("string")).alias(f.name) for f in schema.fields], *extra)
+
+
 def schema_cells(rows: DataFrame, schema: RecordSchema, family: str, extra=()) -> DataFrame:
     """Cells of rows already projected to the schema's fields: the key cell
     (field 0 = trimmed key) and one cell per non-null coerced value.  Rows
     whose trimmed key is not numeric (ignoring '_') give no cells."""
     key = F.col(f"`{schema.key.name}`")
-    texts = rows.where(daily_key_valid(trim_text(key))).select(
-        *[trim_text(F.col(f"`{f.name}`").cast("string")).alias(f.name) for f in schema.fields], *extra)
     values = [(schema.key.name, key)] + [
         (f.name, coerce_column(f.name, f.type, f.name, trimmed=True)) for f in schema.fields[1:]
     ]
-    return to_cells(texts, key, family, values, extra=extra)
+    return to_cells(_valid_texts(rows, schema, extra), key, family, values, extra=extra)
+
+
+def checked_cells(rows: DataFrame, schema: RecordSchema, family: str) -> DataFrame:
+    """As `schema_cells`, but values that do not convert come as cells of their
+    own, with `rejected` true and the text as it arrived, instead of failing
+    the job."""
+    key = F.col(f"`{schema.key.name}`")
+    # The first character tells stored from rejected values, so one unpivot serves both.
+    values = [(f"+{schema.key.name}", key)]
+    for f in schema.fields[1:]:
+        checked = coerce_column(f.name, f.type, f.name, trimmed=True, on_error="divert")
+        values += [(f"+{f.name}", checked["value"]), (f"-{f.name}", checked["rejected"])]
+    cells = to_cells(_valid_texts(rows, schema), key, family, values)
+    return cells.select("row_key", "family", F.substring("qualifier", 2, 2**31 - 1).alias("qualifier"), "value",
+                        F.col("qualifier").startswith("-").alias("rejected"))
 
 
 def day_schema_rows(spark: SparkSession, root: str, table: str, schema: RecordSchema, day: str) -> DataFrame:
@@ -117,6 +141,33 @@ def daily_cell_set(spark: SparkSession, root: str, day: str | None = None) -> Da
     return daily_cells(spark, root, day, schemas).distinct()
 
 
+def load_day_with_rejects(spark: SparkSession, root: str, day: str | None = None,
+                          versions: Mapping[str, int] | None = None, store: CellStore | None = None,
+                          rejects: LoadTable | None = None, version: int | None = None) -> DataFrame:
+    """One day of the daily tables written to the cell store although some
+    values do not fit the schema: those go to a table of rejects, one load a
+    day, and cost none of the row's other cells.
+
+    `versions` names the schema version of each table (default: its lowest);
+    fields that the table lacks give nothing.  Values are checked in one
+    pass.  Returns the stored cells (`rejected` false) and the rejected
+    values (true), each once."""
+    day = resolve_day(spark, root, day, specs.DAILY_TABLES)
+    frames = []
+    for table, schema in schemas_of(spark, root, specs.DAILY_TABLES, versions).items():
+        columns = scan_table(spark, root, table).columns
+        present = replace(schema, fields=tuple(f for f in schema.fields if f.column in columns))
+        if schema.key in present.fields:
+            frames.append(checked_cells(day_schema_rows(spark, root, table, present, day), present, table))
+    checked = Workspace(spark, "checked-cells").save(union_sources(frames).distinct())
+    version = day_load_version(day) if version is None else int(version)
+    stored = to_cell_store(spark, checked.where("not rejected"), store, version)
+    rejects = rejects or LoadTable(spark, new_job_dir(spark, "rejected-values"))
+    rejects.replace(checked.where("rejected").drop("rejected").withColumn("load", F.lit(day)), day.__eq__)
+    return stored.withColumn("rejected", F.lit(False)).unionByName(
+        rejects.read(day.__eq__).drop("load").withColumn("rejected", F.lit(True)))
+
+
 def project_by_registry_schema(spark: SparkSession, root: str, day: str | None = None, subject: str = "s_profile") -> DataFrame:
     """One day of a daily table through its latest schema: the schema's
     fields in its order and spelling, values unchanged, exact duplicate

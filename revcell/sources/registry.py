@@ -9,6 +9,7 @@ registry itself (field lists, version diffs) run as Spark queries.
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -113,6 +114,20 @@ def registry_schemas(spark: SparkSession, root: str, subjects=None) -> list[Reco
     ]
 
 
+def schemas_of(spark: SparkSession, root: str, subjects, versions: Mapping[str, int] | None = None) -> dict[str, RecordSchema]:
+    """Each subject's schema of the given version, or of its lowest one."""
+    found = {}
+    for schema in registry_schemas(spark, root, subjects):
+        wanted = (versions or {}).get(schema.subject)
+        known = found.get(schema.subject)
+        if schema.version == wanted or wanted is None and (known is None or schema.version < known.version):
+            found[schema.subject] = schema
+    missing = set(subjects) - found.keys()
+    if missing:
+        raise ValueError(f"no registered schema of that version for {sorted(missing)}")
+    return found
+
+
 # Shape of a record schema's field list when parsed by Spark's JSON reader.
 # A field's `type` is read as text; Spark keeps the raw JSON of arrays and
 # objects, so unions and nested types arrive as compact JSON.

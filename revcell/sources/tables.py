@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import re
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revcell import specs
+from revcell.sources.storage import list_names
 
 
 def table_path(root: str, table: str) -> str:
@@ -69,32 +69,39 @@ def days_present(spark: SparkSession, root: str, tables: Iterable[str]) -> DataF
     return out.distinct()
 
 
-_DAY_DIR = re.compile(r"/" + specs.DAY + r"=([^/]+)/")
-
-
-def _listed_days(spark: SparkSession, root: str, tables: Iterable[str]) -> set[str] | None:
-    """Days of Hive-partitioned tables, read from the file listing alone
-    (no data is scanned); None when a table is not laid out by day."""
+def partition_days(spark: SparkSession, root: str, table: str) -> list[str] | None:
+    """The days of a table partitioned by day, from the catalog's partitions
+    or the names of its folders: neither data nor files are listed.  None for
+    other tables."""
     if root.startswith(CATALOG_PREFIX):
-        return None
-    days: set[str] = set()
-    for t in tables:
-        files = scan_table(spark, root, t).inputFiles()
-        found = [_DAY_DIR.search(f) for f in files]
-        if not files or not all(found):
+        name = f"{root[len(CATALOG_PREFIX):]}.{table}"
+        if [c.name for c in spark.catalog.listColumns(name) if c.isPartition] != [specs.DAY]:
             return None
-        days.update(m.group(1) for m in found)
+        parts = [row[0] for row in spark.sql(f"SHOW PARTITIONS {name}").collect()]
+    else:
+        parts = list_names(spark, table_path(root, table))
+    days = [part.split("=", 1)[1] for part in parts if part.startswith(f"{specs.DAY}=")]
+    return sorted(d for d in days if d != "__HIVE_DEFAULT_PARTITION__") if days else None
+
+
+def table_days(spark: SparkSession, root: str, table: str) -> list[str]:
+    """Every day a table has, one short text each."""
+    days = partition_days(spark, root, table)
+    if days is None:
+        found = scan_table(spark, root, table).select(specs.DAY).distinct().where(F.col(specs.DAY).isNotNull())
+        days = sorted(row[0] for row in found.collect())
     return days
 
 
 def day_range(spark: SparkSession, root: str, tables: Iterable[str]) -> tuple[str | None, str | None]:
     """First and last day partitions present in the tables.  For tables
-    partitioned by day this comes from the file listing; otherwise from
+    partitioned by day this comes from their partitions' names; otherwise from
     one aggregate over the `day` column."""
     tables = list(tables)
-    listed = _listed_days(spark, root, tables)
-    if listed is not None:
-        return (min(listed), max(listed)) if listed else (None, None)
+    listed = [partition_days(spark, root, t) for t in tables]
+    if None not in listed:
+        days = [day for one in listed for day in one]
+        return min(days), max(days)
     frames = [scan_table(spark, root, t).select(specs.DAY) for t in tables]
     out = frames[0]
     for f in frames[1:]:

@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 TABLES = (
     "s_vid", "s_hardware", "s_profile", "s_passwd",
     "legacy_profile", "legacy_usernames", "legacy_usernames2",
-    "cell_store", "schema_registry",
+    "cell_store", "schema_registry", "subscriber_records",
 )
 
 

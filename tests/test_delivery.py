@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from revcell.operators.batches import encode_avro_batches, route_batches
 from revcell.plans import analytics, index, publish, steps, store, wide
 from revcell.sinks.external import ExternalStore
-from revcell.sinks.http import post_batches, spool_batches
+from revcell.sinks.http import Receipts, post_batches, spool_batches
 from revcell.sinks.loaders import IndexLoaders, first_endpoint
 from revcell.sources.registry import Field
 from revcell.sources.storage import ensure_checkpoint_dir
@@ -62,6 +62,43 @@ def test_failing_loader_fails_the_job(spark):
         post_batches(_routed(spark, 3), "t", _Down(), retries=1, backoff_s=0).collect()
 
 
+class _BreaksHalfWay:
+    """Made-up loader for the test: logs accepted batches, and refuses one of
+    them while a file says so."""
+
+    def __init__(self, folder, refused):
+        self.folder, self.refused = folder, refused
+
+    def __call__(self, url, headers, body):
+        batch = headers["X-Batch"]
+        if batch == self.refused and os.path.exists(os.path.join(self.folder, "broken")):
+            return 503
+        with open(os.path.join(self.folder, "accepted"), "a") as f:
+            f.write(f"{batch}\n")
+        return 200
+
+
+def test_a_task_that_runs_again_skips_accepted_batches(spark):
+    ensure_checkpoint_dir(spark)
+    folder, routed = tempfile.mkdtemp(), _routed(spark, 12).coalesce(1)
+    batches = [str(r.batch) for r in routed.select("batch").collect()]
+    open(os.path.join(folder, "broken"), "w").close()
+    again = lambda: post_batches(routed, "t", _BreaksHalfWay(folder, batches[3]), retries=0, backoff_s=0,
+                                 receipts=Receipts(f"file:{folder}/receipts")).collect()
+    with pytest.raises(Exception):
+        again()
+    assert _lines_of(folder) == batches[:3]
+    os.rename(os.path.join(folder, "broken"), os.path.join(folder, "mended"))
+    for _ in range(2):
+        assert sorted((str(r.batch), r.status, r.attempts) for r in again()) == sorted((b, 200, 1) for b in batches)
+        assert _lines_of(folder) == batches
+
+
+def _lines_of(folder):
+    with open(os.path.join(folder, "accepted")) as f:
+        return f.read().split()
+
+
 def test_empty_input_sends_nothing(spark):
     ensure_checkpoint_dir(spark)
     assert post_batches(_routed(spark, 0), "t", _Down(), retries=0, backoff_s=0).count() == 0
