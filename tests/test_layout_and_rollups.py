@@ -18,7 +18,7 @@ def test_partitioned_tables_prune_and_list_days(spark, sf0001):
             os.path.join(root, f"{t}.parquet"))
     spark.conf.set("spark.sql.sources.partitionColumnTypeInference.enabled", "false")
     try:
-        assert tables._listed_days(spark, root, ["s_vid"]) is not None
+        assert tables.partition_days(spark, root, "s_vid") is not None
         lo, hi = tables.day_range(spark, sf0001, ["s_vid", "s_hardware", "s_profile"])
         assert tables.day_range(spark, root, ["s_vid", "s_hardware", "s_profile"]) == (lo, hi)
         docs = index.daily_documents(spark, root, "20240310")
