@@ -3,14 +3,18 @@
 Lines are parsed to a fixed depth: by their number of words, then by their
 leading words; words with digits are variable.  Below that, a longer line has
 four templates: as it is, and with one of three parts of the rest left open for
-a variable field.  A template that recurs in many documents is boilerplate, and
-its lines are dropped.
+a variable field.  The more words a line has, the fewer documents make it
+recurring: documents times words must reach 80.
 
-A long line is a passage rather than a phrase: where it stands in a second
-document unchanged, it goes, and its first occurrence stays.
+A template that recurs in ten documents is boilerplate, and its lines are
+dropped.  In fewer documents, a recurring line is a passage rather than a
+phrase: it goes only where it is repeated word for word, and its first
+occurrence stays.
 
 Near-copies of a document count once, so they do not make their own lines
-common: they stay for deduplication of documents to decide.
+common: they stay for deduplication of documents to decide.  For that, texts
+with recurring lines are compared by sketches: the smallest hashes of their runs
+of five words.
 """
 
 from __future__ import annotations
@@ -18,17 +22,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from revcell.llm.near_copies import grouped, row_key
+from revcell.llm.near_copies import row_key
 from revcell.llm.rows import whole_rows, with_columns
+from revcell.operators.components import connected_components
 from revcell.sources.storage import Workspace
 
-#: Documents a template must recur in, and words it must have: lines of one or
-#: two words recur by chance.
-MIN_DOCS, MIN_WORDS = 10, 3
+#: Words that a line must repeat over all documents, and documents from which
+#: on a template is boilerplate.
+MIN_REPEATED, MIN_DOCS = 80, 10
 #: Leading words of a line, and words from which on a part may vary.
 LEAD, OPEN_FROM = 2, 8
-#: Words of a line that may stand in one document only.
-LONG = 50
+#: Hashes in a text's sketch, how many of them find similar texts, and the
+#: percentage of common ones that makes two texts copies.
+SKETCH, SOUGHT, COPIES = 128, 8, 70
 
 _VARIABLE = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 
@@ -41,54 +47,92 @@ def _parts(line: Column, unmasked: Column) -> Column:
                     (F.lit(LEAD) + F.floor((words - LEAD) * 2 / 3)).cast("int").alias("two"))
 
 
-def _is_long(key: Column) -> Column:
+def _is_exact(key: Column) -> Column:
     return key.bitwiseAND(F.lit(1)) == 1
 
 
 def _templates(p: Column) -> Column:
-    """Keys of a line: even ones of its templates, and an odd one of a long
-    line as it is."""
+    """The line's words, and its keys: even ones of its templates, and an odd
+    one of the line as it is, where fewer documents than make a template
+    boilerplate can be enough."""
     first = lambda text, n: F.call_function("substring_index", text, F.lit(" "), n)
     lead = first(p["line"], F.lit(LEAD))
     head, upto = first(p["line"], p["one"]), first(p["line"], p["two"])
     middle, last = first(upto, p["one"] - p["two"]), first(p["line"], p["two"] - p["words"])
     key = lambda part, *texts: F.xxhash64(p["words"], F.lit(part), *texts).bitwiseAND(F.lit(-2))
-    long = F.when(p["words"] >= LONG, F.array(F.xxhash64(p["unmasked"]).bitwiseOR(F.lit(1)))).otherwise(
-        F.array().cast("array<long>"))
-    return F.when(p["words"] < MIN_WORDS, F.array().cast("array<long>")).when(
-        p["words"] < OPEN_FROM, F.array(key(0, p["line"]))).otherwise(F.concat(F.array(
-            key(0, p["line"]), key(1, lead, middle, last), key(2, head, last), key(3, upto)), long))
+    none = F.array().cast("array<long>")
+    exact = F.when(p["words"] * MIN_DOCS > MIN_REPEATED, F.array(F.xxhash64(p["unmasked"]).bitwiseOR(F.lit(1)))).otherwise(none)
+    keys = F.when(p["line"].rlike(r"\A\s*\z"), none).when(p["words"] < OPEN_FROM, F.array(key(0, p["line"]))).otherwise(
+        F.concat(F.array(key(0, p["line"]), key(1, lead, middle, last), key(2, head, last), key(3, upto)), exact))
+    return F.struct(p["words"].alias("words"), keys.alias("keys"))
+
+
+def _recurs(n: Column, words: Column, key: Column, min_docs: int) -> Column:
+    return (n * words >= MIN_REPEATED) & (n >= F.when(_is_exact(key), 2).otherwise(min_docs))
+
+
+def _sketch(text: Column) -> Column:
+    """The smallest hashes of the text's runs of five words; a shorter text is
+    one run."""
+    # A one-element array binds the hashes to a name, so that they are made once.
+    words = F.array(F.transform(F.filter(F.split(text, r"\s+"), lambda w: w != ""), lambda w: F.xxhash64(w)))
+    run = lambda h, i: F.xxhash64(*[F.get(h, i + k) for k in range(5)])
+    runs = F.transform(words, lambda h: F.transform(F.sequence(F.lit(0), F.greatest(F.size(h) - 5, F.lit(0))), lambda i: run(h, i)))
+    return F.slice(F.sort_array(F.array_distinct(runs[0])), 1, SKETCH)
+
+
+def _copies(texts: DataFrame, work: Workspace) -> DataFrame:
+    """(id, component: smallest id among its copies) for texts (id, text)."""
+    sketches = work.save(texts.dropDuplicates(["id"]).select("id", _sketch(F.col("text")).alias("sketch")))
+    # Equal texts are one class, so copies are never compared.
+    same = F.xxhash64("sketch")
+    classes = work.save(sketches.groupBy(same.alias("same")).agg(F.min("id").alias("node"), F.first("sketch").alias("sketch")))
+    sought = classes.select("node", F.explode(F.slice("sketch", 1, SOUGHT)).alias("hash"))
+    centres = sought.groupBy("hash").agg(F.min("node").alias("centre"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    pairs = sought.join(centres, "hash").where("node != centre").select("node", "centre").distinct()
+    pairs = pairs.join(classes.select("node", F.col("sketch").alias("one")), "node").join(
+        classes.select(F.col("node").alias("centre"), F.col("sketch").alias("other")), "centre")
+    union = F.slice(F.sort_array(F.array_union("one", "other")), 1, SKETCH)
+    common = F.size(F.array_intersect(union, F.array_intersect("one", "other")))
+    edges = work.save(pairs.where(common * 100 >= F.size(union) * COPIES).select(
+        F.col("node").alias("src"), F.col("centre").alias("dst")))
+    components = connected_components(classes.select("node"), edges)
+    return sketches.select("id", same.alias("same")).join(classes.select("same", "node"), "same").join(
+        components, "node").select("id", "component")
 
 
 def drop_templates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    min_docs: int = MIN_DOCS) -> DataFrame:
-    """``docs`` without the lines whose template recurs in ``min_docs``
-    documents that are no near-copies of each other, and with the column
-    lines_dropped, which replaces one of that name.  A line of ``LONG`` words
-    or more stays only in the first document that has it, and its near-copies.  Lines end at line feeds;
-    those of one or two words stay.  A document of such lines alone is left
-    with an empty text; null texts stay null."""
+    """``docs`` without recurring lines, and with the column lines_dropped,
+    which replaces one of that name.
+
+    A line goes if its template recurs in ``min_docs`` documents that are no
+    near-copies of each other, or where it repeats a line of an earlier document
+    word for word; either way documents times words must reach ``MIN_REPEATED``.
+    Lines end at line feeds; blank ones stay.  A document of such lines alone is
+    left with an empty text; null texts stay null, and repeated rows lose the same
+    lines."""
     work = Workspace(docs.sparkSession, "templates")
     text = F.col(text_col)
     masked = F.when(text.rlike("[0-9]"), F.regexp_replace(text, _VARIABLE, "<*>")).otherwise(text)
     lines = F.transform(F.zip_with(F.split(masked, "\n"), F.split(text, "\n"), _parts), _templates)
     key = row_key(F.col(id_col), text)
     keyed = work.save(docs.where(text.isNotNull()).select(key.alias("id"), lines.alias("lines")))
-    counts = keyed.select(F.explode(F.array_distinct(F.flatten("lines"))).alias("key")).groupBy("key").agg(
-        F.count(F.lit(1)).alias("n"))
+    every = F.flatten(F.transform("lines", lambda p: F.transform(p["keys"], lambda k: F.struct(k.alias("key"), p["words"].alias("words")))))
+    counts = keyed.select(F.explode(F.array_distinct(every)).alias("k")).groupBy("k.key").agg(
+        F.count(F.lit(1)).alias("n"), F.min("k.words").alias("words"))
     # Rows are at least as many as different documents, which only these need.
-    enough = F.col("n") >= F.when(_is_long(F.col("key")), 2).otherwise(min_docs)
-    often = work.save(counts.where(enough).select("key"))
-    hits = keyed.select("id", F.posexplode("lines").alias("line", "keys")).select("id", "line", F.explode("keys").alias("key"))
-    hits = work.save(hits.join(often, "key", "left_semi"))
+    often = work.save(counts.where(_recurs(F.col("n"), F.col("words"), F.col("key"), min_docs)).select("key", "words"))
+    hits = keyed.select("id", F.posexplode("lines").alias("line", "p")).select("id", "line", F.explode("p.keys").alias("key"))
+    hits = work.save(hits.join(often, "key"))
     texts = docs.select(key.alias("id"), text.alias("text")).join(hits.select("id").distinct(), "id", "left_semi")
-    # Of near-copies the one with the smallest id is kept later, so a long line rather stays there.
-    groups = grouped(texts).select("id", F.xxhash64("component").alias("group"), (F.col("id") != F.col("component")).alias("copy"))
+    # Of near-copies the one with the smallest id is kept later, so a passage rather stays there.
+    groups = _copies(texts, work).select("id", F.xxhash64("component").alias("group"), (F.col("id") != F.col("component")).alias("copy"))
     hits = work.save(hits.join(groups, "id"))
-    place = F.when(_is_long(F.col("key")), F.struct("copy", "id", "group"))
-    common = hits.groupBy("key", "group").agg(F.min(place).alias("first")).groupBy("key").agg(
-        F.count(F.lit(1)).alias("n"), F.min("first")["group"].alias("first"))
-    common = work.save(common.where(enough).select("key", "first"))
+    place = F.when(_is_exact(F.col("key")), F.struct("copy", "id", "group"))
+    common = hits.groupBy("key", "group").agg(F.min(place).alias("first"), F.min("words").alias("words")).groupBy("key").agg(
+        F.count(F.lit(1)).alias("n"), F.min("first")["group"].alias("first"), F.min("words").alias("words"))
+    common = work.save(common.where(_recurs(F.col("n"), F.col("words"), F.col("key"), min_docs)).select("key", "first"))
     dropped = work.save(hits.join(common, "key").where(F.col("first").isNull() | (F.col("group") != F.col("first"))).groupBy("id").agg(F.collect_set("line").alias("dropped")))
 
     rows = whole_rows(docs)
