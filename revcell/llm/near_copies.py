@@ -30,6 +30,9 @@ PERCENT = 75
 #: Two sets of similarity 0.75 share one of 40 bands of 5 values with a
 #: probability of 0.99998.
 BANDS, ROWS = 40, 5
+#: The extremes of small sets depend on each other, so bands alone miss more of
+#: their links.  Sets of so many shingles are also compared by every shingle.
+SMALL = 16
 GROUP_SIZE = 1000
 
 
@@ -68,19 +71,23 @@ def _sketches(batches):
         for sets in shingle_sets(batch.column(1)):
             sizes = np.array([len(s) for s in sets])
             full = np.flatnonzero(sizes)
-            keys = np.zeros((0, BANDS), np.uint64)
+            counts = (sizes > 0) * BANDS + np.where(sizes <= SMALL, sizes, 0)
+            offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+            keys = np.zeros(offsets[-1], np.uint64)
             whole = np.zeros((2, len(sets)), np.uint64)
             if len(full):
                 some = [sets[i] for i in full]
-                keys = band_keys(some)
                 values, starts = np.concatenate(some), np.cumsum([0, *sizes[full][:-1]])
+                banded = np.zeros(len(keys), bool)
+                banded[offsets[full][:, None] + np.arange(BANDS)] = True
+                keys[banded] = band_keys(some).ravel()
+                keys[~banded] = mix(values[np.repeat(sizes[full] <= SMALL, sizes[full])] + np.uint64(BANDS))
                 whole[0, full] = np.add.reduceat(values, starts)
                 whole[1, full] = np.add.reduceat(mix(values), starts)
-            offsets = np.concatenate([[0], np.cumsum((sizes > 0) * BANDS)]).astype(np.int32)
             yield pa.RecordBatch.from_arrays([
                 ids.slice(done, len(sets)), pa.array(sizes, pa.int64()),
                 pa.array(whole[0].view(np.int64)), pa.array(whole[1].view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.ravel().view(np.int64))),
+                pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.view(np.int64))),
             ], ["id", "n_shingles", "sum", "mixed", "bands"])
             done += len(sets)
 

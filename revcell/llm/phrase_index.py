@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from revcell.llm.near_copies import row_key
 from revcell.llm.words import ALNUM, blocks, hashes, small_batches, utf8
 from revcell.sources.storage import Workspace
 
@@ -37,17 +38,16 @@ def _build(batches):
             words, bounds = hashes(data[part[0]:part[-1]], part - part[0], ALNUM)
             counts = np.diff(bounds)
             at = np.arange(len(words)) + np.repeat(np.arange(len(counts)), counts)
-            # The upper half of a hash tells terms apart and sorts with the position.
-            keys = np.sort((words >> np.uint64(32) << np.uint64(32)) | at.astype(np.uint64))
-            terms, starts = np.unique(keys >> np.uint64(32), return_index=True)
+            order = np.argsort(words, kind="stable")
+            terms, starts = np.unique(words[order], return_index=True)
             docs = batch.column(0).slice(first, last - first)
             one = pa.array([0, len(docs)], pa.int32())
             yield pa.RecordBatch.from_arrays([
                 pa.ListArray.from_arrays(one, docs),
                 pa.ListArray.from_arrays(one, pa.array((bounds[:-1] + np.arange(len(docs))).astype(np.int32))),
                 pa.ListArray.from_arrays(one, pa.array(counts.astype(np.int32))),
-                pa.array([terms.astype("<u4").tobytes()]), pa.array([starts.astype("<u4").tobytes()]),
-                pa.array([(keys & np.uint64(0xFFFFFFFF)).astype("<u4").tobytes()]),
+                pa.array([terms.astype("<u8").tobytes()]), pa.array([starts.astype("<u4").tobytes()]),
+                pa.array([at[order].astype("<u4").tobytes()]),
             ], ["doc_ids", "firsts", "counts", "terms", "starts", "positions"])
 
 
@@ -154,7 +154,8 @@ def _search(items: pa.Array, terms: np.ndarray, bounds: np.ndarray, within: int
         for batch in batches:
             for i in range(batch.num_rows):
                 row = {name: batch.column(name)[i] for name in batch.schema.names}
-                index = Postings(*(np.frombuffer(row[n].as_py(), "<u4") for n in ("terms", "starts", "positions")))
+                index = Postings(np.frombuffer(row["terms"].as_py(), "<u8"),
+                                 *(np.frombuffer(row[n].as_py(), "<u4") for n in ("starts", "positions")))
                 find = phrases(index, terms, bounds) if within is None else proximities(index, terms, bounds, within)
                 item, first, end = find
                 firsts, counts = row["firsts"].values.to_numpy(), row["counts"].values.to_numpy()
@@ -195,7 +196,7 @@ def find_passages(spark: SparkSession, index_path: str, benchmark: DataFrame, it
         block = known.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part).toArrow().combine_chunks()
         words, bounds = hashes(*utf8(block["text"]), ALNUM)
         found.append(index.mapInArrow(
-            _search(pa.array(block["item"].to_pylist(), block["item"].type), words >> np.uint64(32), bounds, within),
+            _search(pa.array(block["item"].to_pylist(), block["item"].type), words, bounds, within),
             f"id {kinds[0]}, item {kinds[1]}, first long, end long"))
     matches = found[0]
     for more in found[1:]:
@@ -207,11 +208,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                   item_col: str = "item_id") -> DataFrame:
     """How much of each document a benchmark covers: (id_col, n_words, n_hit:
     words inside a matching window, items: ids of the items found, as sorted
-    text, contaminated).  Ids of documents must be unique.  Documents and items
-    without words have no hits; other columns are ignored."""
+    text, contaminated), one row for each of ``docs``.  Documents with the same id,
+    or none, are told apart by their text.  Documents and items without words
+    have no hits; other columns are ignored."""
+    docs = docs.select(row_key(F.col(id_col), F.col(text_col)).alias("key"), text_col)
     work = Workspace(docs.sparkSession, "phrases")
     path = f"{work.path}/index"
-    write_phrase_index(docs, path, id_col, text_col)
+    write_phrase_index(docs, path, "key", text_col)
     matches = work.save(find_passages(docs.sparkSession, path, benchmark, item_col).distinct())
     before = Window.partitionBy("id").orderBy("first", "end").rowsBetween(Window.unboundedPreceding, -1)
     covered = F.greatest(F.lit(0), F.col("end") - F.greatest("first", F.coalesce(F.max("end").over(before), F.lit(0))))
@@ -221,6 +224,6 @@ def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
         F.explode(F.arrays_zip("doc_ids", "counts")).alias("d")).select(
         F.col("d.doc_ids").alias("id"), F.col("d.counts").cast("long").alias("n_words"))
     return words.join(hits, "id", "left").select(
-        F.col("id").alias(id_col), "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
+        F.col("id.id").alias(id_col), "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items")).withColumn(
         "contaminated", F.col("n_hit") > 0)

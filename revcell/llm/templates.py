@@ -62,7 +62,7 @@ def _templates(p: Column) -> Column:
     key = lambda part, *texts: F.xxhash64(p["words"], F.lit(part), *texts).bitwiseAND(F.lit(-2))
     none = F.array().cast("array<long>")
     exact = F.when(p["words"] * MIN_DOCS > MIN_REPEATED, F.array(F.xxhash64(p["unmasked"]).bitwiseOR(F.lit(1)))).otherwise(none)
-    keys = F.when(p["line"].rlike(r"\A\s*\z"), none).when(p["words"] < OPEN_FROM, F.array(key(0, p["line"]))).otherwise(
+    keys = F.when(F.trim(p["line"]) == "", none).when(p["words"] < OPEN_FROM, F.array(key(0, p["line"]))).otherwise(
         F.concat(F.array(key(0, p["line"]), key(1, lead, middle, last), key(2, head, last), key(3, upto)), exact))
     return F.struct(p["words"].alias("words"), keys.alias("keys"))
 
@@ -75,7 +75,7 @@ def _sketch(text: Column) -> Column:
     """The smallest hashes of the text's runs of five words; a shorter text is
     one run."""
     # A one-element array binds the hashes to a name, so that they are made once.
-    words = F.array(F.transform(F.filter(F.split(text, r"\s+"), lambda w: w != ""), lambda w: F.xxhash64(w)))
+    words = F.array(F.transform(F.split(text, r"\s+"), lambda w: F.xxhash64(w)))
     run = lambda h, i: F.xxhash64(*[F.get(h, i + k) for k in range(5)])
     runs = F.transform(words, lambda h: F.transform(F.sequence(F.lit(0), F.greatest(F.size(h) - 5, F.lit(0))), lambda i: run(h, i)))
     return F.slice(F.sort_array(F.array_distinct(runs[0])), 1, SKETCH)
@@ -118,10 +118,9 @@ def drop_templates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lines = F.transform(F.zip_with(F.split(masked, "\n"), F.split(text, "\n"), _parts), _templates)
     key = row_key(F.col(id_col), text)
     keyed = work.save(docs.where(text.isNotNull()).select(key.alias("id"), lines.alias("lines")))
-    every = F.flatten(F.transform("lines", lambda p: F.transform(p["keys"], lambda k: F.struct(k.alias("key"), p["words"].alias("words")))))
-    counts = keyed.select(F.explode(F.array_distinct(every)).alias("k")).groupBy("k.key").agg(
-        F.count(F.lit(1)).alias("n"), F.min("k.words").alias("words"))
-    # Rows are at least as many as different documents, which only these need.
+    every = keyed.select(F.explode("lines").alias("p")).select("p.words", F.explode("p.keys").alias("key"))
+    counts = every.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.min("words").alias("words"))
+    # Lines are at least as many as different documents, which only these need.
     often = work.save(counts.where(_recurs(F.col("n"), F.col("words"), F.col("key"), min_docs)).select("key", "words"))
     hits = keyed.select("id", F.posexplode("lines").alias("line", "p")).select("id", "line", F.explode("p.keys").alias("key"))
     hits = work.save(hits.join(often, "key"))
