@@ -98,3 +98,8 @@ class Workspace:
         made = next(path for frame, path in self._made if frame is saved)
         files, located = _located(self.spark, made)
         files.delete(located, True)
+
+    def clear(self) -> None:
+        """Delete every table this workspace wrote, once nothing reads them."""
+        for saved, _ in self._made:
+            self.drop(saved)
