@@ -124,10 +124,14 @@ def drop_templates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     often = work.save(counts.where(_recurs(F.col("n"), F.col("words"), F.col("key"), min_docs)).select("key", "words"))
     hits = keyed.select("id", F.posexplode("lines").alias("line", "p")).select("id", "line", F.explode("p.keys").alias("key"))
     hits = work.save(hits.join(often, "key"))
+    work.drop(keyed)
     texts = docs.select(key.alias("id"), text.alias("text")).join(hits.select("id").distinct(), "id", "left_semi")
     # Of near-copies the one with the smallest id is kept later, so a passage rather stays there.
-    groups = _copies(texts, work).select("id", F.xxhash64("component").alias("group"), (F.col("id") != F.col("component")).alias("copy"))
-    hits = work.save(hits.join(groups, "id"))
+    compared = Workspace(docs.sparkSession, "copies")
+    groups = _copies(texts, compared).select("id", F.xxhash64("component").alias("group"), (F.col("id") != F.col("component")).alias("copy"))
+    lines, hits = hits, work.save(hits.join(groups, "id"))
+    work.drop(lines)
+    compared.clear()
     place = F.when(_is_exact(F.col("key")), F.struct("copy", "id", "group"))
     common = hits.groupBy("key", "group").agg(F.min(place).alias("first"), F.min("words").alias("words")).groupBy("key").agg(
         F.count(F.lit(1)).alias("n"), F.min("first")["group"].alias("first"), F.min("words").alias("words"))
