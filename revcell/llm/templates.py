@@ -13,8 +13,8 @@ occurrence stays.
 
 Near-copies of a document count once, so they do not make their own lines
 common: they stay for deduplication of documents to decide.  For that, texts
-with recurring lines are compared by sketches: the smallest hashes of their runs
-of five words.
+with recurring lines are compared by sketches: the smallest hashes of every
+second word in their runs of five.
 """
 
 from __future__ import annotations
@@ -72,11 +72,11 @@ def _recurs(n: Column, words: Column, key: Column, min_docs: int) -> Column:
 
 
 def _sketch(text: Column) -> Column:
-    """The smallest hashes of the text's runs of five words; a shorter text is
-    one run."""
+    """The smallest hashes of the first, third and fifth word of each run of
+    five; a shorter text is one run."""
     # A one-element array binds the hashes to a name, so that they are made once.
     words = F.array(F.transform(F.split(text, r"\s+"), lambda w: F.xxhash64(w)))
-    run = lambda h, i: F.xxhash64(*[F.get(h, i + k) for k in range(5)])
+    run = lambda h, i: F.xxhash64(*[F.get(h, i + k) for k in (0, 2, 4)])
     runs = F.transform(words, lambda h: F.transform(F.sequence(F.lit(0), F.greatest(F.size(h) - 5, F.lit(0))), lambda i: run(h, i)))
     return F.slice(F.sort_array(F.array_distinct(runs[0])), 1, SKETCH)
 
@@ -114,8 +114,11 @@ def drop_templates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     lines."""
     work = Workspace(docs.sparkSession, "templates")
     text = F.col(text_col)
-    masked = F.when(text.rlike("[0-9]"), F.regexp_replace(text, _VARIABLE, "<*>")).otherwise(text)
-    lines = F.transform(F.zip_with(F.split(masked, "\n"), F.split(text, "\n"), _parts), _templates)
+    masked = F.regexp_replace(text, _VARIABLE, "<*>")
+    own = F.split(text, "\n")
+    parts = F.when(text.rlike("[0-9]"), F.zip_with(F.split(masked, "\n"), own, _parts)).otherwise(
+        F.transform(own, lambda line: _parts(line, line)))
+    lines = F.transform(parts, _templates)
     key = row_key(F.col(id_col), text)
     keyed = work.save(docs.where(text.isNotNull()).select(key.alias("id"), lines.alias("lines")))
     every = keyed.select(F.explode("lines").alias("p")).select("p.words", F.explode("p.keys").alias("key"))
