@@ -22,7 +22,7 @@ from revcell.plans import wide
 from revcell.plans.index import resolve_day
 from revcell.sinks.cell_table import CellStore
 from revcell.sources.storage import new_job_dir
-from revcell.sources.tables import calendar_days, day_range, days_present, scan_table
+from revcell.sources.tables import calendar_days, day_range, days_present, scan_table, table_buckets
 
 STORE_TABLE = "cell_store"
 DAY_MS = 86_400_000
@@ -363,11 +363,3 @@ def merge_into_bucketed_store(spark: SparkSession, table: str, load: DataFrame)
             .otherwise(F.greatest(old, inc)))
     return joined.select(*CELL_KEY, best.alias("b")).select(
         *CELL_KEY, F.col("b.v").alias("version"), F.col("b.x").alias("value"))
-
-
-def table_buckets(spark: SparkSession, table: str) -> int:
-    """Bucket count of a catalog table (from its metadata)."""
-    for r in spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect():
-        if r["col_name"] == "Num Buckets":
-            return int(r["data_type"])
-    raise ValueError(f"{table} is not bucketed")
