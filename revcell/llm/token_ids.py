@@ -10,7 +10,6 @@ encodes each when it is first seen.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +44,6 @@ def _byte_letters() -> dict[int, str]:
 BYTE_LETTERS = _byte_letters()
 
 
-@lru_cache(maxsize=4)
 def load(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 

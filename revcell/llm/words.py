@@ -2,7 +2,8 @@
 
 Texts come as Arrow string arrays.  Everything works on their UTF-8 bytes in
 blocks of about ``BLOCK_BYTES``, so memory stays level however many texts a
-batch holds; one longer text is a block of its own.  A null text is empty.
+batch holds; one longer text is a block of its own, hashed piece by piece.  A
+null text is empty.
 
 A word's hash is a polynomial over a random value per byte, read off one
 running sum, then mixed; A-Z count as a-z.  Hashes have 64 bits.
@@ -11,7 +12,6 @@ running sum, then mixed; A-Z count as a-z.  Hashes have 64 bits.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +21,7 @@ BLOCK_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C1B  # odd; 3 modulo 8
 _MASK = (1 << 64) - 1
+_INVERSE = pow(_BASE, -1, _MASK + 1)
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -55,18 +56,11 @@ ALNUM = np.zeros(256, bool)
 ALNUM[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = True
 
 
-@lru_cache(maxsize=4)
-def _powers(size: int) -> np.ndarray:
-    steps = np.full(size, _BASE, dtype=np.uint64)
-    steps[0] = 1
-    return np.multiply.accumulate(steps)
-
-
-@lru_cache(maxsize=4)
-def _inverse_powers(size: int) -> np.ndarray:
-    steps = np.full(size, pow(_BASE, -1, _MASK + 1), dtype=np.uint64)
-    steps[0] = 1
-    return np.multiply.accumulate(steps)
+def _powers(base: int, size: int) -> np.ndarray:
+    """base ** 0, base ** 1, ... in 64 bits."""
+    first = lambda step, n: np.multiply.accumulate(np.array([1] + [step] * (n - 1), np.uint64))
+    rows = first(pow(base, 1024, _MASK + 1), -(-size // 1024))
+    return (rows[:, None] * first(base, 1024)).ravel()[:size]
 
 
 def small_batches(spark: SparkSession, rows: int = 1000) -> None:
@@ -149,8 +143,16 @@ class Words:
 
 
 def ranges_hash(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, table: np.ndarray = _BYTES) -> np.ndarray:
-    """The hash of the bytes from each start to its end."""
-    size = max(BLOCK_BYTES, 1 << int(len(data)).bit_length())
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(table[data] * _powers(size)[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * _inverse_powers(size)[starts] + (ends - starts).astype(np.uint64))
+    """The hash of the bytes from each start to its end; the ranges come in
+    order and don't overlap.  Long data takes memory for a piece at a time."""
+    found, first = np.zeros(len(starts), np.uint64), 0
+    while first < len(starts):
+        begin = starts[first]
+        last = max(first + 1, int(np.searchsorted(ends, begin + BLOCK_BYTES, side="right")))
+        part = data[begin:ends[last - 1]]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(table[part] * _powers(_BASE, len(part)), out=sums[1:])
+        low, high = starts[first:last] - begin, ends[first:last] - begin
+        found[first:last] = (sums[high] - sums[low]) * _powers(_INVERSE, len(part) + 1)[low] + (high - low).astype(np.uint64)
+        first = last
+    return mix(found)

@@ -279,6 +279,36 @@ def test_addresses_in_other_letters_and_cards_in_other_groups():
     assert first[0].isupper() and first[1:].islower() and len(second) == 4
 
 
+def test_one_person_has_one_surrogate_everywhere(spark):
+    # Made-up people.
+    texts = ["Mrs Anna Schmidt called.", "Mrs Anna left.", "Dr Anna Schmidt wrote.", "Then Anna Schmidt's dog ran.", "No annals."]
+    rows = [(None, text) for text in texts]
+    new = {r.text for r in surrogates.replace_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), "k").collect()}
+    given, family = next(re.match(r"Mrs (\w+) (\w+) called", t) for t in new if "called" in t).groups()
+    assert {given, family}.isdisjoint({"Anna", "Schmidt"})
+    assert new == {f"Mrs {given} {family} called.", f"Mrs {given} left.", f"Dr {given} {family} wrote.",
+                   f"Then {given} {family}'s dog ran.", "No annals."}
+
+
+def test_accounts_and_long_addresses_are_replaced():
+    # Made-up account numbers with right check digits, and documentation addresses.
+    for value, kind in {"DE89 3704 0044 0532 0130 00": "iban", "GB82WEST12345698765432": "iban",
+                        "2001:db8::8a2e:370:7334": "ipv6", "2001:0db8:85a3:0000:0000:8a2e:0370:7334": "ipv6"}.items():
+        assert (2, 2 + len(value), kind) in [*surrogates.entities(f"a {value}.")]
+        new = surrogates.surrogate(value, kind, b"key")
+        assert new != value and [*surrogates.entities(new)][0] == (0, len(new), kind)
+    for plain in ("at 12:30:45", "+5 10 20", "DE88 3704 0044 0532 0130 00", "std::vector::size", "fe80::1", ""):
+        assert not [e for e in surrogates.entities(plain) if e[2] != "card"]
+
+
+def test_numbers_of_a_form_that_is_used_up_get_longer(spark):
+    from revcell.sources.storage import Workspace
+
+    found = spark.createDataFrame([("phone", f"+1 {i:02}") for i in range(100)], "kind string, value string")
+    drawn = surrogates.checked(found, b"key", Workspace(spark, "test")).collect()
+    assert len({r.surrogate for r in drawn} | {r.value for r in drawn}) == 200
+
+
 def test_permutation_keeps_all_numbers_apart():
     assert sorted(surrogates.permute(i, 1000, b"k", "t") for i in range(1000)) == [*range(1000)]
 
