@@ -8,7 +8,7 @@ from revcell.plans import store
 from revcell.sinks.loads import LoadTable
 
 
-@pytest.mark.parametrize("job", [store.backfill_then_daily_cells])
+@pytest.mark.parametrize("job", [store.catch_up_missed_days, store.backfill_then_daily_cells])
 def test_first_load_shuffles_rows_once_before_they_become_cells(spark, sf0001, monkeypatch, job):
     plans = []
     replace = LoadTable.replace
